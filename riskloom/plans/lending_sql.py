@@ -34,11 +34,26 @@ def month_sql(col: str) -> str:
             f"THEN make_date(CAST(substr({col}, 5, 4) AS INTEGER), {mon}, 1) END")
 
 
+# Columns of the raw loan export other than id.
+LOAN_BOOK_OTHER_COLUMNS = [
+    "member_id", "loan_amnt", "funded_amnt", "term", "int_rate", "installment", "grade", "sub_grade", "emp_title",
+    "emp_length", "home_ownership", "annual_inc", "verification_status", "issue_d", "loan_status", "pymnt_plan",
+    "desc", "purpose", "title", "zip_code", "addr_state", "dti", "delinq_2yrs", "earliest_cr_line", "fico_range_low",
+    "fico_range_high", "inq_last_6mths", "mths_since_last_delinq", "mths_since_last_record", "open_acc", "pub_rec",
+    "revol_bal", "revol_util", "total_acc", "initial_list_status", "out_prncp", "total_pymnt", "total_rec_prncp",
+    "recoveries", "last_pymnt_d", "last_pymnt_amnt", "last_fico_range_high", "last_fico_range_low",
+    "application_type", "annual_inc_joint", "dti_joint", "il_util", "all_util", "bc_util", "num_tl_30dpd",
+    "num_tl_120dpd_2m", "hardship_flag",
+]
+
+ALL_OTHERS_NULL = "(" + " AND ".join(f'"{c}" IS NULL' for c in LOAN_BOOK_OTHER_COLUMNS) + ")"
+
+
 def loans_cte(cols: str = "*", content: bool = False) -> str:
     """One row per all-digit trimmed id; ``content`` also needs a non-null column besides id."""
     cond = "regexp_full_match(trim(id), '[0-9]+')"
     if content:
-        cond += " AND NOT (COLUMNS(* EXCLUDE (id)) IS NULL)"
+        cond += f" AND NOT {ALL_OTHERS_NULL}"
     return (f"SELECT DISTINCT ON (trim(id)) trim(id) AS k, CAST(trim(id) AS BIGINT) AS loan_id, {cols} "
             f"FROM loan_book WHERE {cond}")
 
