@@ -13,13 +13,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
+from riskloom.session import configure
+
 
 def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Load a Parquet dataset; filters and projections reach the scan."""
+    """Load a Parquet dataset; filters and projections reach the scan.
+
+    The session gets the library's defaults first (only those it lacks), so a
+    job called on a bare session still runs with adaptive execution and with
+    the package importable by its Python workers.
+    """
+    configure(spark)
     return spark.read.parquet(path)
 
 
