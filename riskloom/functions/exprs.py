@@ -144,3 +144,30 @@ def grid_index_at_or_below(value: Column, scale: int) -> Column:
     c = F.ceil(value * F.lit(float(scale))).cast("int")
     c = F.when((c - 1) / F.lit(float(scale)) >= value, c - 1).otherwise(c)
     return F.when(c / F.lit(float(scale)) < value, c + 1).otherwise(c)
+
+
+def draw_uniform(key: Column | str, stream: Column | int, tag: str, seed: int = SEED) -> Column:
+    """Repeatable uniform in [0, 1) per (key, stream), from a 64-bit JVM-side hash.
+
+    Meant for many draws per row (one per bootstrap replicate or repeat),
+    where hashing text per draw would dominate the cost.
+    """
+    s = F.lit(stream) if isinstance(stream, int) else stream
+    h = F.xxhash64(F.lit(f"{seed}:{tag}"), col_(key), s)
+    return F.pmod(h, F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53))
+
+
+def poisson_one(u: Column, kmax: int = 20) -> Column:
+    """Poisson(1) count by inverting its distribution function at the uniform ``u``.
+
+    The cumulative probabilities e^-1 * sum_{j<=k} 1/j! are computed here;
+    beyond ``kmax`` the tail is below the resolution of ``u``.
+    """
+    import math
+
+    term, cum, expr = math.exp(-1.0), 0.0, None
+    for k in range(kmax):
+        cum += term
+        term /= k + 1
+        expr = F.when(u < cum, F.lit(k)) if expr is None else expr.when(u < cum, F.lit(k))
+    return expr.otherwise(F.lit(kmax))

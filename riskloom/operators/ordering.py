@@ -75,3 +75,61 @@ def running_totals(
     out = joined.withColumns({f"cum_{s}": F.col(f"_o_{s}") + F.sum(s).over(wi) for s in sums})
     out = out.withColumns({f"before_{s}": F.col(f"cum_{s}") - F.col(s) for s in sums})
     return out.drop("_bkt", *[f"_o_{s}" for s in sums])
+
+
+def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Linear-interpolated quantiles of ``value`` (nulls ignored), exact, as one row ``q<i>`` per entry of ``qs``.
+
+    Values are first counted per distinct value (a map-side combined
+    aggregate, so a value held by a third of the rows costs one row), then
+    running counts over the distinct values locate the two order statistics
+    around each quantile position.  No task ever holds all values.
+    """
+    counts = df.filter(F.col(value).isNotNull()).groupBy(F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    run = running_totals(counts, "_v", ["_c"], descending=False, buckets=buckets)
+    n = F.sum("_c")
+    # 0-based positions of the order statistics below and above q * (n - 1), per quantile.
+    aggs = []
+    totals = counts.agg(n.alias("_n"))
+    picked = run.crossJoin(F.broadcast(totals))
+    for i, q in enumerate(qs):
+        pos = F.lit(float(q)) * (F.col("_n") - 1)
+        lo, hi = F.floor(pos), F.ceil(pos)
+        has = lambda p: (F.col("before__c") <= p) & (p < F.col("cum__c"))
+        aggs += [
+            F.max(F.when(has(lo), F.col("_v"))).alias(f"_lo{i}"),
+            F.max(F.when(has(hi), F.col("_v"))).alias(f"_hi{i}"),
+            F.first(pos - lo).alias(f"_fr{i}"),
+        ]
+    got = picked.agg(*aggs)
+    return got.select(*[
+        (F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * F.col(f"_fr{i}")).alias(f"q{i}")
+        for i in range(len(qs))
+    ])
+
+
+def global_ntile(df: DataFrame, order: str, tiebreak: str, tiles: int, out: str = "tile",
+                 buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """``ntile(tiles)`` over the whole table ordered by (``order``, ``tiebreak``), without a single-task window.
+
+    Rows with equal ``order`` are ranked among themselves by equal-width
+    ranges of the numeric ``tiebreak``, so a value shared by many rows still
+    spreads over many tasks.  Tiles differ in size by at most one, the larger
+    ones first, as with the SQL ``ntile`` function.
+    """
+    stats = df.agg(F.min(tiebreak).alias("_tmin"), F.max(tiebreak).alias("_tmax"), F.count(F.lit(1)).alias("_n"))
+    tb = F.col(tiebreak).cast("double")
+    span = (F.col("_tmax").cast("double") - F.col("_tmin").cast("double")) + F.lit(1.0)
+    u = F.least((tb - F.col("_tmin").cast("double")) / span, F.lit(0.999999999))
+    tagged = df.crossJoin(F.broadcast(stats)).withColumn("_u", u)
+    ranked = rank_within(tagged, [order], "_u", [tiebreak], buckets=buckets, position="_pos", size="_gsz")
+    per = tagged.groupBy(order).agg(F.count(F.lit(1)).alias("_gc"))
+    offs = running_totals(per, order, ["_gc"], descending=False, buckets=buckets).select(
+        order, F.col("before__gc").alias("_goff"))
+    r = ranked.join(offs, order).withColumn("_r", F.col("_goff") + F.col("_pos"))
+    q = F.floor(F.col("_n") / tiles)
+    rem = F.col("_n") - q * tiles
+    big = rem * (q + 1)
+    tile = F.when(F.col("_r") < big, F.floor(F.col("_r") / (q + 1)) + 1).otherwise(
+        rem + F.floor((F.col("_r") - big) / q) + 1)
+    return r.withColumn(out, tile.cast("int")).drop("_tmin", "_tmax", "_n", "_u", "_pos", "_gsz", "_goff", "_r")

@@ -53,9 +53,14 @@ def cutoff_sweep(
     hi: int,
     scale: int,
     rule: str = "lt",
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Count, sums and sums of squares of ``values`` for every grid cutoff t = i / scale, i in [lo, hi].
 
+    ``by`` repeats the sweep within each group (for example a resample
+    number); the grid is then completed per group, so the running sums stay
+    over small per-group tables.
+
     ``rule`` selects rows per cutoff: 'lt' score < t, 'le' score <= t, 'gt' score > t.
     Output columns: ``i``, ``cutoff``, ``n`` and ``s_<v>``, ``q_<v>`` per value.
     """
@@ -75,14 +80,18 @@ def cutoff_sweep(
     aggs = [F.count(F.lit(1)).alias("n_b")]
     for v in values:
         aggs += [F.sum(F.col(v)).alias(f"s_{v}_b"), F.sum(F.col(v) * F.col(v)).alias(f"q_{v}_b")]
-    buckets = df.filter(x.isNotNull()).withColumn("i", idx).filter(keep).groupBy("i").agg(*aggs)
+    buckets = df.filter(x.isNotNull()).withColumn("i", idx).filter(keep).groupBy(*by, "i").agg(*aggs)
     grid = spark.range(lo, hi + 1).select(F.col("id").cast("int").alias("i"))
-    joined = grid.join(buckets, "i", "left").fillna(0)
+    if by:
+        grid = buckets.select(*by).distinct().select(*by, F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("i"))
+    joined = grid.join(buckets, [*by, "i"], "left").fillna(0, subset=[c for c in buckets.columns if c.endswith("_b")])
+    base = Window.partitionBy(*by) if by else Window
     if rule == "gt":
-        w = Window.orderBy(F.col("i").desc()).rowsBetween(Window.unboundedPreceding, 0)
+        w = base.orderBy(F.col("i").desc()).rowsBetween(Window.unboundedPreceding, 0)
     else:
-        w = Window.orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
-    cols = [F.col("i"), (F.col("i") / F.lit(float(scale))).alias("cutoff"), F.sum("n_b").over(w).alias("n")]
+        w = base.orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
+    cols = [*[F.col(b) for b in by], F.col("i"), (F.col("i") / F.lit(float(scale))).alias("cutoff"),
+            F.sum("n_b").over(w).alias("n")]
     for v in values:
         cols += [F.sum(f"s_{v}_b").over(w).alias(f"s_{v}"), F.sum(f"q_{v}_b").over(w).alias(f"q_{v}")]
     return joined.select(*cols)

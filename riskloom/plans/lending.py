@@ -22,11 +22,15 @@ def monthly_risk_free(spark: SparkSession, base: str) -> DataFrame:
     return rates.fill_calendar(monthly)
 
 
-def priced_loans(spark: SparkSession, base: str, loss: float = 0.3) -> DataFrame:
-    """Scored loans with a dated issue month, their expected return ``ret`` and term-matched ``rf``."""
-    loans = scored_loans(read_table(spark, base, "loan_book"), extra=["int_rate", "term", "issue_d", "funded_amnt"])
+def priced_loans(spark: SparkSession, base: str, loss: float = 0.3, target: bool = False) -> DataFrame:
+    """Scored loans with a dated issue month, their expected return ``ret`` and term-matched ``rf``.
+
+    ``target`` keeps only loans with a standard default label, in ``target``.
+    """
+    loans = scored_loans(read_table(spark, base, "loan_book"), extra=["int_rate", "term", "issue_d", "funded_amnt"],
+                         target=target)
     loans = loans.select(
-        "loan_id", "id_key", "grade", "g", "p", "funded_amnt",
+        "loan_id", "id_key", "grade", "g", "p", "funded_amnt", *(["target"] if target else []),
         percent_number("int_rate").alias("int_rate"),
         first_digit_run("term", 36).alias("term_months"),
         parse_month_year("issue_d").alias("issue_month"),
