@@ -323,3 +323,18 @@ def one_hot_categories(spark: SparkSession, base: str, cols=("hotel", "meal", "d
 
 def write_one_hot(spark: SparkSession, base: str, path: str) -> None:
     write_parquet(one_hot_categories(spark, base), os.path.join(path, "one_hot"))
+
+
+def isolation_outliers(spark: SparkSession, base: str, contamination: float = 0.1) -> DataFrame:
+    """Room rates flagged by a one-column isolation forest; the most isolated ``contamination`` share is flagged.
+
+    The forest (100 trees on 256-row hash subsamples) scores every distinct
+    booking with a known rate; rows at or above the exact score quantile
+    1 - contamination are flagged, so equal rates share a flag.
+    """
+    from riskloom.operators.isolation import flag_top_share, isolation_scores
+
+    d = bookings(spark, base).select("booking_id", F.col("adr").cast("double").alias("adr")).filter(
+        F.col("adr").isNotNull())
+    scored = isolation_scores(d, "booking_id", "adr").cache()
+    return flag_top_share(scored, "score", contamination).select("booking_id", "adr", "flagged")
