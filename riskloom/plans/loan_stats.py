@@ -20,7 +20,8 @@ from riskloom.functions.aggs import mode_of, quantile
 from riskloom.functions.distributions import t_two_sided_p
 from riskloom.operators.ordering import running_totals
 from riskloom.plans.hotel import bookings
-from riskloom.plans.loan_prep import loan_rows, standard_target
+from riskloom.functions.exprs import hash_uniform
+from riskloom.plans.loan_prep import ID_KEY, loan_rows, standard_target
 from riskloom.sources.tables import nan_as_null, read_table
 
 
@@ -180,10 +181,13 @@ def _t_p(r: Column, n: Column) -> Column:
     return F.when(F.abs(r) >= 1, F.lit(0.0)).when(n > 2, t_two_sided_p(t, n - 2))
 
 
-def target_correlation(spark: SparkSession, base: str) -> DataFrame:
+VOTE_FEATURES = ["loan_amnt", "installment", "annual_inc", "dti", "revol_bal", "fico_range_low", "open_acc",
+                 "inq_last_6mths"]
+
+
+def target_correlation(spark: SparkSession, base: str, cols: list[str] | None = None) -> DataFrame:
     """Pearson and Spearman correlation of loan features with default, with p-values, ranked by |r|."""
-    cols = ["loan_amnt", "installment", "annual_inc", "dti", "revol_bal", "fico_range_low", "open_acc",
-            "inq_last_6mths"]
+    cols = list(cols or VOTE_FEATURES)
     d = _labelled(spark, base, cols)
     pear = d.agg(*[x for c in cols for x in (F.count(F.col(c)).alias(f"n_{c}"), F.corr(c, "target").alias(f"r_{c}"))])
     pear = pear.select(F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"n_{c}").alias("n"),
@@ -202,9 +206,10 @@ def target_correlation(spark: SparkSession, base: str) -> DataFrame:
                       F.row_number().over(w).cast("int").alias("rank"))
 
 
-def mutual_information(spark: SparkSession, base: str, bins: int = 10, threshold: float = 0.01) -> DataFrame:
+def mutual_information(spark: SparkSession, base: str, bins: int = 10, threshold: float = 0.01,
+                       cols: list[str] | None = None) -> DataFrame:
     """Binned mutual information (nats) between each numeric loan feature and default."""
-    cols = ["loan_amnt", "installment", "annual_inc", "dti", "revol_bal", "fico_range_low"]
+    cols = list(cols or ["loan_amnt", "installment", "annual_inc", "dti", "revol_bal", "fico_range_low"])
     d = _labelled(spark, base, cols)
     rng = d.agg(*[x for c in cols for x in (F.min(c).alias(f"lo_{c}"), F.max(c).alias(f"hi_{c}"))])
     j = d.crossJoin(F.broadcast(rng))
@@ -375,3 +380,40 @@ def outlier_method_comparison(spark: SparkSession, base: str) -> DataFrame:
     pct = F.when(F.col("present") > 0, 100 * F.col("flagged") / F.col("present"))
     return long.select("column", "method", "present", "flagged", pct.alias("pct"),
                        F.coalesce(pct > 5, F.lit(False)).alias("high"))
+
+
+def feature_vote(spark: SparkSession, base: str, top_n: int = 5, cols: list[str] | None = None) -> DataFrame:
+    """Features ranked by how many top-``top_n`` lists name them, with a tier per vote count.
+
+    Lists: |Pearson| and |Spearman| correlation with default, binned mutual
+    information, and the impurity importance of a random forest fitted on
+    training loans.  Tiers: 3 or more votes core, 2 supporting, 1 candidate,
+    0 weak.  Each list is a small per-feature table, ranked in one task.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import RandomForestClassifier
+
+    from riskloom.plans.models import prep_stages
+
+    cols = list(cols or VOTE_FEATURES)
+    corr = target_correlation(spark, base, cols).select("feature", "pearson", "spearman")
+    mi = mutual_information(spark, base, cols=cols).select("feature", "mi")
+    d = _labelled(spark, base, cols).filter(hash_uniform(ID_KEY, "split") < 0.8)
+    rf = RandomForestClassifier(featuresCol="features", labelCol="target", numTrees=50, maxDepth=8, seed=42)
+    model = Pipeline(stages=[*prep_stages(cols, scaler="none"), rf]).fit(d).stages[-1]
+    imp = spark.createDataFrame(list(zip(cols, model.featureImportances.toArray().tolist())),
+                                "feature string, importance double")
+    scores = corr.join(mi, "feature", "full").join(imp, "feature", "full")
+    lists = {"pearson": F.abs("pearson"), "spearman": F.abs("spearman"), "mutual_information": F.col("mi"),
+             "forest_importance": F.col("importance")}
+    for name, value in lists.items():
+        w = Window.orderBy(value.desc_nulls_last(), F.col("feature"))
+        scores = scores.withColumn(f"rank_{name}", F.when(value.isNotNull(), F.row_number().over(w)))
+    named = F.array_compact(F.array(*[F.when(F.col(f"rank_{n}") <= top_n, F.lit(n)) for n in lists]))
+    mean_rank = sum(F.coalesce(F.col(f"rank_{n}"), F.lit(len(cols))) for n in lists) / F.lit(float(len(lists)))
+    out = scores.select("feature", F.size(named).cast("int").alias("votes"), named.alias("lists"),
+                        mean_rank.alias("mean_rank"))
+    tier = (F.when(F.col("votes") >= 3, "core").when(F.col("votes") == 2, "supporting")
+            .when(F.col("votes") == 1, "candidate").otherwise("weak"))
+    w = Window.orderBy(F.col("votes").desc(), F.col("mean_rank"), F.col("feature"))
+    return out.withColumn("tier", tier).withColumn("rank", F.row_number().over(w).cast("int"))
