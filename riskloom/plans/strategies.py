@@ -96,3 +96,143 @@ def repeated_validation(spark: SparkSession, base: str, repeats: int = 50, lo: i
         F.lit(None).cast("double").alias("mean_return"), F.col("m").alias("sharpe"), F.col("s").alias("sd_sharpe"),
         (F.col("m") - half).alias("ci_low"), (F.col("m") + half).alias("ci_high"))
     return per.select("*", *[v.alias(k) for k, v in nulls.items()]).unionByName(row0)
+
+
+# ---------------------------------------------------------------- strategy comparison
+
+
+def strategy_results(loans: DataFrame, member: str = "strategies", loss: float = 1.0) -> DataFrame:
+    """Portfolio results per strategy, from an array column naming the strategies that admit each loan.
+
+    Each loan is exploded into its (few) strategies and one partial
+    aggregation gives, per strategy: loans, invested amount, mean and
+    population SD of expected return, mean risk-free rate, Sharpe (plain),
+    observed default rate and the amount-weighted realised return (interest
+    earned when repaid, ``-loss`` when defaulted).
+    """
+    x = loans.select("*", F.explode(member).alias("strategy"))
+    realised = F.when(F.col("target") == 0, F.col("int_rate") / 100).otherwise(F.lit(-loss))
+    amt = F.col("funded_amnt")
+    g = x.groupBy("strategy").agg(
+        F.count(F.lit(1)).alias("n_loans"), F.sum(amt).alias("invested"),
+        F.avg("ret").alias("mean_return"), F.stddev_pop("ret").alias("sd_return"), F.avg("rf").alias("mean_rf"),
+        F.avg(F.col("target").cast("double")).alias("default_rate"),
+        F.try_divide(F.sum(amt * realised), F.sum(F.when(realised.isNotNull(), amt))).alias("realized_return"))
+    return g.withColumn("sharpe", portfolio.sharpe(F.col("mean_return"), F.col("mean_rf"), F.col("sd_return")))
+
+
+def _mix_rows(results: DataFrame, source: str, shares: tuple[float, ...]) -> DataFrame:
+    """Loan/treasury mixes of one strategy's portfolio: return s r + (1 - s) rf, risk s sd."""
+    src = results.filter(F.col("strategy") == source)
+    rows = []
+    for s in shares:
+        pct = int(round(s * 100))
+        ret = F.lit(s) * F.col("mean_return") + F.lit(1 - s) * F.col("mean_rf")
+        sd = F.lit(s) * F.col("sd_return")
+        rows.append(src.select(
+            F.lit(f"mix_{pct}").alias("strategy"), "n_loans", (F.col("invested") * F.lit(s)).alias("invested"),
+            ret.alias("mean_return"), sd.alias("sd_return"), "mean_rf", "default_rate",
+            (F.lit(s) * F.col("realized_return") + F.lit(1 - s) * F.col("mean_rf")).alias("realized_return"),
+            portfolio.sharpe(ret, F.col("mean_rf"), sd).alias("sharpe")))
+    out = rows[0]
+    for r in rows[1:]:
+        out = out.unionByName(r)
+    return out
+
+
+def _top_by(df: DataFrame, score: Column, n: int) -> DataFrame:
+    """Loan ids of the n best scores (ties to the smaller id); at most n rows, so safe to broadcast."""
+    return df.select("loan_id", score.alias("_s")).orderBy(F.col("_s").desc(), "loan_id").limit(n).select("loan_id")
+
+
+def compare_strategies(spark: SparkSession, base: str, cutoffs=(0.10, 0.15, 0.20, 0.30), top_n: int = 100,
+                       irr_quantiles=(0.5, 0.75), shares=(0.3, 0.5, 0.7)) -> DataFrame:
+    """One row per selection rule over the labelled, priced loans, with portfolio results.
+
+    Rules: p below each cutoff; the top n by return per unit of risk and by
+    a return/safety blend; IRR at or above each IRR quantile; three selection
+    methods (conservative: grade A-B and p < 0.10; balanced: p < 0.20 and
+    expected return above risk-free; aggressive: expected return above
+    risk-free); loan/treasury mixes of the 0.20 cutoff; and all loans.
+    """
+    from riskloom.operators.ordering import exact_quantiles
+    from riskloom.plans.cashflows import irr_loans
+
+    loans = priced_loans(spark, base, target=True)
+    irr = irr_loans(spark, base).select("loan_id", "irr_annual")
+    d = loans.join(irr, "loan_id", "left").cache()
+    q = exact_quantiles(d, "irr_annual", list(irr_quantiles)).first()
+    ratio = F.col("ret") / (F.col("p") + 0.01)
+    blend = F.lit(0.3) * F.col("ret") + F.lit(0.7) * (1 - F.col("p"))
+    top_ratio = _top_by(d, ratio, top_n).withColumn("_top_ratio", F.lit(True))
+    top_blend = _top_by(d, blend, top_n).withColumn("_top_blend", F.lit(True))
+    d = d.join(F.broadcast(top_ratio), "loan_id", "left").join(F.broadcast(top_blend), "loan_id", "left")
+    rules: list[tuple[str, Column]] = [(f"cutoff_{c:.2f}", F.col("p") < c) for c in cutoffs]
+    rules += [(f"top_{top_n}_ratio", F.col("_top_ratio").isNotNull()),
+              (f"top_{top_n}_blend", F.col("_top_blend").isNotNull())]
+    for i, qq in enumerate(irr_quantiles):
+        cut = q[f"q{i}"]
+        rules.append((f"irr_p{int(round(qq * 100))}", F.col("irr_annual") >= F.lit(cut) if cut is not None
+                      else F.lit(False)))
+    beats_rf = F.col("ret") > F.col("rf")
+    rules += [("method_conservative", F.col("grade").isin("A", "B") & (F.col("p") < 0.10)),
+              ("method_balanced", (F.col("p") < 0.20) & beats_rf),
+              ("method_aggressive", beats_rf),
+              ("all_loans", F.lit(True))]
+    names = F.array_compact(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules]))
+    res = strategy_results(d.withColumn("strategies", names))
+    res = res.unionByName(_mix_rows(res, "cutoff_0.20", shares))
+    kind = F.regexp_extract(F.col("strategy"), r"^([a-z]+)", 1)
+    return res.select("strategy", kind.alias("kind"), "n_loans", "invested", "mean_return", "sd_return", "sharpe",
+                      "default_rate", "realized_return")
+
+
+def loan_portfolio_decision(spark: SparkSession, base: str, lo: int = 5, hi: int = 94, scale: int = 100,
+                            cap: float = 0.5, top_n: int = 100) -> DataFrame:
+    """From model scores to an approval rule, judged on loans the choice never saw.
+
+    A balanced logistic default model is fitted on training loans and scores
+    the held-out loans.  Scores are rescaled so their mean equals the
+    training default rate (clipped to [0, cap]), priced into expected returns
+    against the term-matched risk-free yield, and the held-out loans are
+    split in two by a hash draw: the cutoff with the best Sharpe is chosen on
+    one half, and strategies (the chosen cutoff, fixed cutoffs, top n by
+    return per risk, all loans) are compared on the other.  ``chosen`` marks
+    the decision.
+    """
+    from riskloom.functions.exprs import first_digit_run, parse_month_year, percent_number
+    from riskloom.plans import models
+    from riskloom.plans.lending import monthly_risk_free
+    from riskloom.plans.loan_prep import expected_return, loan_rows
+    from riskloom.operators import rates
+    from riskloom.sources.tables import read_table
+
+    train, test = models._split(spark, base)
+    train_rate = train.agg(F.avg("target")).first()[0]
+    _, scored = models.fit_score(train, test, models.logistic())
+    mean_p = scored.agg(F.avg("p")).first()[0] or 0.0
+    factor = train_rate / mean_p if mean_p > 0 else 1.0
+    extra = loan_rows(read_table(spark, base, "loan_book"), ["int_rate", "term", "issue_d", "funded_amnt", "grade"])
+    extra = extra.select("loan_id", "grade", "funded_amnt", percent_number("int_rate").alias("int_rate"),
+                         first_digit_run("term", 36).alias("term_months"), parse_month_year("issue_d").alias("issue_month"))
+    d = scored.select("loan_id", "id_key", "target", F.col("p").alias("p_model")).join(extra, "loan_id")
+    d = d.filter(F.col("issue_month").isNotNull() & F.col("int_rate").isNotNull())
+    d = d.withColumn("p", F.least(F.greatest(F.col("p_model") * F.lit(factor), F.lit(0.0)), F.lit(cap)))
+    d = d.withColumn("ret", expected_return(F.col("p"), F.col("int_rate")))
+    d = rates.attach_risk_free(d, monthly_risk_free(spark, base))
+    d = d.withColumn("_half", F.when(draw_uniform("id_key", 0, "decide") < 0.5, "choose").otherwise("judge")).cache()
+    sweep = portfolio.optimize_sharpe_threshold(d.filter(F.col("_half") == "choose"), "p", "ret", "rf", lo, hi, scale)
+    best = sweep.filter("best").select("cutoff").first()
+    chosen_cut = best["cutoff"] if best is not None else 1.0
+    judge = d.filter(F.col("_half") == "judge")
+    top = _top_by(judge, F.col("ret") / (F.col("p") + 0.01), top_n).withColumn("_top", F.lit(True))
+    judge = judge.join(F.broadcast(top), "loan_id", "left")
+    rules = [("chosen_cutoff", F.col("p") < chosen_cut)]
+    rules += [(f"cutoff_{c:.2f}", F.col("p") < c) for c in (0.10, 0.15, 0.20)]
+    rules += [(f"top_{top_n}_ratio", F.col("_top").isNotNull()), ("all_loans", F.lit(True))]
+    names = F.array_compact(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules]))
+    res = strategy_results(judge.withColumn("strategies", names))
+    return res.select(
+        "strategy", F.lit(float(chosen_cut)).alias("chosen_cutoff"), F.lit(float(factor)).alias("rescale_factor"),
+        "n_loans", "invested", "mean_return", "sd_return", "sharpe", "default_rate", "realized_return",
+        (F.col("strategy") == "chosen_cutoff").alias("chosen"))
