@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import itertools
 import os
-import tempfile
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
@@ -56,10 +55,11 @@ def labelled_loans(spark: SparkSession, base: str) -> DataFrame:
 
 def with_balanced_weights(df: DataFrame, label: str = "target", out: str = "w") -> DataFrame:
     """Balanced class weights n / (2 n_c), computed on the rows given."""
-    c = df.agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col(label) == 1).alias("_n1"))
-    n, n1 = F.col("_n"), F.col("_n1")
-    w = F.when(F.col(label) == 1, n / (2 * n1)).otherwise(n / (2 * (n - n1)))
-    return df.crossJoin(F.broadcast(c)).withColumn(out, w.cast("double")).drop("_n", "_n1")
+    c = df.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(label) == 1).alias("n1")).first()
+    n, n1 = c["n"], c["n1"]
+    w1 = n / (2 * n1) if n1 else 1.0
+    w0 = n / (2 * (n - n1)) if n > n1 else 1.0
+    return df.withColumn(out, F.when(F.col(label) == 1, F.lit(w1)).otherwise(F.lit(w0)).cast("double"))
 
 
 def prep_stages(features: list[str] = FEATURES, scaler: str = "standard") -> list:
@@ -101,7 +101,14 @@ def fit_score(train: DataFrame, test: DataFrame, estimator, scaler: str = "stand
 
 
 def _split(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    d = labelled_loans(spark, base)
+    """Weighted training loans and unweighted test loans.
+
+    The labelled table is checkpointed once: iterative fitting then rereads
+    the few model columns instead of parsing and hashing the raw export on
+    every pass.
+    """
+    checkpoint_dir(spark)
+    d = labelled_loans(spark, base).checkpoint()
     train = with_balanced_weights(d.filter(~F.col("is_test")))
     test = d.filter(F.col("is_test")).withColumn("w", F.lit(1.0))
     return train, test
@@ -151,17 +158,25 @@ def train_boosted_classifier(spark: SparkSession, base: str) -> DataFrame:
     return scored.select("loan_id", "target", "p")
 
 
-def train_neural_classifier(spark: SparkSession, base: str) -> DataFrame:
-    """A small multilayer perceptron on min-max scaled inputs, trained on a class-balanced undersample."""
+def replicate_positives(train: DataFrame, label: str = "target") -> DataFrame:
+    """Class balance for learners without row weights: every row kept, defaulted rows repeated round(n0 / n1) times."""
+    c = train.agg(F.count_if(F.col(label) == 1).alias("n1"), F.count_if(F.col(label) == 0).alias("n0")).first()
+    copies = max(1, round(c["n0"] / max(c["n1"], 1)))
+    times = F.when(F.col(label) == 1, F.lit(copies)).otherwise(F.lit(1))
+    return train.withColumn("_copy", F.explode(F.sequence(F.lit(1), times))).drop("_copy")
+
+
+def train_neural_classifier(spark: SparkSession, base: str, max_iter: int = 100) -> DataFrame:
+    """A small multilayer perceptron (7-16-8-2) on min-max scaled inputs.
+
+    The perceptron takes no row weights, so classes are balanced by repeating
+    defaulted training loans; the iteration budget is kept small because the
+    unregularised network otherwise fits noise.
+    """
     train, test = _split(spark, base)
-    n1 = train.filter("target = 1").count()
-    neg = train.filter("target = 0").withColumn("_u", hash_uniform(ID_KEY, "under"))
-    n0 = neg.count()
-    balanced = train.filter("target = 1").unionByName(
-        neg.filter(F.col("_u") < min(1.0, n1 / max(n0, 1))).drop("_u"))
     mlp = MultilayerPerceptronClassifier(featuresCol="features", labelCol="target", layers=[len(FEATURES), 16, 8, 2],
-                                         maxIter=300, seed=SEED)
-    _, scored = fit_score(balanced, test, mlp, scaler="minmax")
+                                         maxIter=max_iter, seed=SEED)
+    _, scored = fit_score(replicate_positives(train), test, mlp, scaler="minmax")
     return scored.select("loan_id", "target", "p")
 
 
@@ -199,33 +214,59 @@ def _cv_auc(d: DataFrame, estimator, k: int = 5) -> float:
     return sum(aucs) / len(aucs)
 
 
-def hyperparameter_search(spark: SparkSession, base: str, n_random: int = 4) -> DataFrame:
-    """Grid and random search of logistic settings by five-fold AUC on training loans; the best is refit.
+def search_candidates(n_random: int) -> list[tuple[str, float, float]]:
+    """(search, regParam, elasticNetParam): a 2 x 2 grid plus repeatable random draws.
 
-    Random candidates are drawn repeatably from the search space by hashing
-    the candidate number.
+    Random draws are log-uniform in [1e-5, 1e-1] for the penalty and uniform
+    in [0, 1] for the L1 share, from hashes of the candidate number.
     """
-    d = labelled_loans(spark, base)
-    train = d.filter(~F.col("is_test")).withColumn("fold", fold_of(F.col("u_fold"))).cache()
-    test = d.filter(F.col("is_test")).withColumn("w", F.lit(1.0))
-    grid = [(r, e) for r, e in itertools.product([1e-4, 1e-2], [0.0, 1.0])]
     import hashlib
 
     def draw(i: int, tag: str) -> float:
         return int(hashlib.md5(f"{SEED}:{tag}:{i}".encode()).hexdigest()[:8], 16) / 2 ** 32
 
-    rand = [(10 ** (-5 + 4 * draw(i, "reg")), round(draw(i, "mix"), 3)) for i in range(n_random)]
-    rows = []
-    for search, cands in (("grid", grid), ("random", rand)):
-        for reg, mix in cands:
-            est = logistic(reg=reg).setElasticNetParam(mix)
-            rows.append((search, float(reg), float(mix), _cv_auc(train, est)))
+    grid = [("grid", r, e) for r, e in itertools.product([1e-4, 1e-2], [0.0, 1.0])]
+    rand = [("random", 10 ** (-5 + 4 * draw(i, "reg")), round(draw(i, "mix"), 3)) for i in range(n_random)]
+    return grid + rand
+
+
+def hyperparameter_search(spark: SparkSession, base: str, n_random: int = 4, k: int = 5,
+                          parallelism: int = 4, search_tol: float = 1e-4) -> DataFrame:
+    """Grid and random search of logistic settings by five-fold AUC on training loans; the best is refit.
+
+    Preparation (median imputation and scaling) is fitted once per fold on
+    that fold's training part; the candidates then train on the prepared,
+    cached fold concurrently, as CrossValidator's ``parallelism`` does.
+    Search fits stop at a looser tolerance; the refit of the winner on all
+    training loans uses the default one and is scored on the test loans.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    train, test = _split(spark, base)
+    d = train.drop("w").withColumn("fold", fold_of(F.col("u_fold"), k))
+    cands = search_candidates(n_random)
+    scores = {c: [] for c in cands}
+    for f in range(1, k + 1):
+        part = with_balanced_weights(d.filter(F.col("fold") != f))
+        prep = Pipeline(stages=prep_stages()).fit(part)
+        fit_rows = prep.transform(part).select("features", "target", "w").cache()
+        held = prep.transform(d.filter(F.col("fold") == f)).select("features", "target").cache()
+
+        def one(c, fit_rows=fit_rows, held=held):
+            est = logistic(reg=c[1]).setElasticNetParam(c[2]).setTol(search_tol)
+            return c, auc_of(positive_probability(est.fit(fit_rows).transform(held)))
+
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            for c, a in pool.map(one, cands):
+                scores[c].append(a)
+        fit_rows.unpersist()
+        held.unpersist()
+    rows = [(c[0], float(c[1]), float(c[2]), sum(v) / len(v)) for c, v in scores.items()]
     best = max(rows, key=lambda r: (r[3], -r[1]))
-    final = with_balanced_weights(train)
-    _, scored = fit_score(final, test, logistic(reg=best[1]).setElasticNetParam(best[2]))
+    _, scored = fit_score(train, test, logistic(reg=best[1]).setElasticNetParam(best[2]))
     test_auc = auc_of(scored)
-    train.unpersist()
-    data = [(s, r, m, a, (s, r, m) == best[:3], test_auc if (s, r, m) == best[:3] else None) for s, r, m, a in rows]
+    data = [(s_, r, m, a, (s_, r, m) == best[:3], test_auc if (s_, r, m) == best[:3] else None)
+            for s_, r, m, a in rows]
     return spark.createDataFrame(data, "search string, reg_param double, elastic_net double, cv_auc double, "
                                        "selected boolean, test_auc double")
 
@@ -297,9 +338,15 @@ def loan_default_model_selection(spark: SparkSession, base: str, save_to: str |
         s = scores.select("target", F.col(name).alias("p"))
         rows.append((name, auc_of(s), _f1(s, "p")))
     best = sorted(rows, key=lambda r: (-r[1], r[0]))[0][0]
+    target = save_to or os.path.join(checkpoint_dir(spark), "models", "loan_default")
     if best in models:
-        target = save_to or os.path.join(checkpoint_dir(spark), "models", "loan_default")
         save_pipeline(models[best], 0.5, target)
+        check_reload(spark, target, models[best], test)
+    else:
+        # An ensemble won: save its base pipelines and the choice, so scoring can rebuild it.
+        for name, m in models.items():
+            save_pipeline(m, 0.5, os.path.join(target, name))
+        spark.createDataFrame([(best,)], "ensemble string").write.mode("overwrite").json(os.path.join(target, "choice"))
     scores.unpersist()
     return spark.createDataFrame([(n, a, f, n == best) for n, a, f in rows],
                                  "model string, auc double, f1 double, selected boolean")
@@ -318,6 +365,16 @@ def load_pipeline(spark: SparkSession, path: str) -> tuple[PipelineModel, float]
     return model, threshold
 
 
+def check_reload(spark: SparkSession, path: str, model: PipelineModel, rows: DataFrame, tol: float = 1e-12) -> None:
+    """Reload a saved pipeline and require the same scores as the fitted one on ``rows``."""
+    again, _ = load_pipeline(spark, path)
+    a = positive_probability(model.transform(rows)).select("loan_id", F.col("p").alias("_a"))
+    b = positive_probability(again.transform(rows)).select("loan_id", F.col("p").alias("_b"))
+    worst = a.join(b, "loan_id", "full").agg(F.max(F.abs(F.col("_a") - F.col("_b")))).first()[0]
+    if worst is None or worst > tol:
+        raise RuntimeError(f"reloaded model at {path} scores differently (max difference {worst})")
+
+
 def batch_score_model(model: PipelineModel, df: DataFrame, threshold: float) -> DataFrame:
     """Probability, decision (p >= threshold) and confidence max(p, 1 - p) from a fitted pipeline."""
     s = positive_probability(model.transform(df))
@@ -364,7 +421,12 @@ def feature_attribution(spark: SparkSession, base: str) -> DataFrame:
 
 
 def model_leaderboard(spark: SparkSession, base: str) -> DataFrame:
-    """Base models ranked by .3 AUC + .3 Sharpe + .2 CV AUC + .1 (1 - SD of scores) + .1 F1."""
+    """Base models ranked by .3 AUC + .3 Sharpe + .2 CV AUC + .1 (1 - SD of scores) + .1 F1.
+
+    Sharpe is that of the expected returns of loans approved at a rescaled
+    score below 0.2 (scores rescaled to the training default rate), over a
+    3% risk-free rate.
+    """
     from riskloom.plans.loan_prep import expected_return
 
     train, test = _split(spark, base)
@@ -374,9 +436,14 @@ def model_leaderboard(spark: SparkSession, base: str) -> DataFrame:
     scores = scores.join(rates, "loan_id").cache()
     cv = train.withColumn("fold", fold_of(F.col("u_fold"))).cache()
     rows = []
+    base_rate = train.agg(F.avg("target")).first()[0] or 0.0
     for name, make in BASE_MODELS.items():
         s = scores.select("target", "rate", F.col(name).alias("p"))
-        approved = s.filter(F.col("p") < 0.5).withColumn("ret", expected_return(F.col("p"), F.col("rate")))
+        # Balanced training shifts scores up; rescale to the training default rate before pricing.
+        mean_p = s.agg(F.avg("p")).first()[0] or 0.0
+        factor = base_rate / mean_p if mean_p > 0 else 1.0
+        priced = s.withColumn("q", F.least(F.col("p") * F.lit(factor), F.lit(0.5)))
+        approved = priced.filter(F.col("q") < 0.2).withColumn("ret", expected_return(F.col("q"), F.col("rate")))
         st = approved.agg(F.avg("ret").alias("m"), F.stddev_pop("ret").alias("sd")).first()
         sharpe = 0.0 if not st["sd"] or st["sd"] < 1e-6 else (st["m"] - 0.03) / st["sd"]
         spread = s.agg(F.stddev_pop("p")).first()[0] or 0.0
