@@ -87,7 +87,10 @@ def forest(trees: int = 100, depth: int = 10) -> RandomForestClassifier:
 
 
 def boosted(trees: int = 100, depth: int = 6, rate: float = 0.1) -> GBTClassifier:
-    return GBTClassifier(featuresCol="features", labelCol="target", weightCol="w", maxIter=trees, maxDepth=depth,
+    """Gradient-boosted trees on unweighted rows: boosting fits the log-loss directly, and class
+    weights there mostly inflate the leaves of rare defaults (ranking, not calibration, is what the
+    scores are used for)."""
+    return GBTClassifier(featuresCol="features", labelCol="target", maxIter=trees, maxDepth=depth,
                          stepSize=rate, seed=SEED)
 
 
