@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from riskloom.functions.aggs import attach_row
 
 DEFAULT_BUCKETS = 1 << 14
 
@@ -65,7 +66,7 @@ def running_totals(
     b = F.least(raw_b.cast("int"), F.lit(buckets - 1))
     if descending:
         b = F.lit(buckets - 1) - b
-    tagged = df.crossJoin(F.broadcast(stats)).withColumn("_bkt", b).drop("_lo", "_hi")
+    tagged = attach_row(df, stats).withColumn("_bkt", b).drop("_lo", "_hi")
     per = tagged.groupBy("_bkt").agg(*[F.sum(s).alias(f"_b_{s}") for s in sums])
     wo = Window.orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per.select("_bkt", *[F.coalesce(F.sum(f"_b_{s}").over(wo), F.lit(0)).alias(f"_o_{s}") for s in sums])
@@ -91,7 +92,7 @@ def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], buckets: int
     # 0-based positions of the order statistics below and above q * (n - 1), per quantile.
     aggs = []
     totals = counts.agg(n.alias("_n"))
-    picked = run.crossJoin(F.broadcast(totals))
+    picked = attach_row(run, totals)
     for i, q in enumerate(qs):
         pos = F.lit(float(q)) * (F.col("_n") - 1)
         lo, hi = F.floor(pos), F.ceil(pos)
@@ -121,7 +122,7 @@ def global_ntile(df: DataFrame, order: str, tiebreak: str, tiles: int, out: str
     tb = F.col(tiebreak).cast("double")
     span = (F.col("_tmax").cast("double") - F.col("_tmin").cast("double")) + F.lit(1.0)
     u = F.least((tb - F.col("_tmin").cast("double")) / span, F.lit(0.999999999))
-    tagged = df.crossJoin(F.broadcast(stats)).withColumn("_u", u)
+    tagged = attach_row(df, stats).withColumn("_u", u)
     ranked = rank_within(tagged, [order], "_u", [tiebreak], buckets=buckets, position="_pos", size="_gsz")
     per = tagged.groupBy(order).agg(F.count(F.lit(1)).alias("_gc"))
     offs = running_totals(per, order, ["_gc"], descending=False, buckets=buckets).select(

@@ -70,9 +70,10 @@ def default_stress_grid(spark: SparkSession, base: str, months=(6, 12, 18, 24),
                         ) -> DataFrame:
     """Returns and IRR of every loan for each default month and recovery of the grid (months past n skipped)."""
     d = payment_loans(spark, base).select("loan_id", "principal", "r", "n")
-    grid = d.sparkSession.createDataFrame([(m, float(v)) for m in months for v in recoveries],
-                                          "default_month int, recovery double")
-    g = d.crossJoin(F.broadcast(grid)).filter(F.col("default_month") <= F.col("n"))
+    grid = F.array(*[F.struct(F.lit(m).cast("int").alias("default_month"), F.lit(float(v)).alias("recovery"))
+                     for m in months for v in recoveries])
+    g = d.select("*", F.explode(grid).alias("_g")).select(*d.columns, "_g.*").filter(
+        F.col("default_month") <= F.col("n"))
     g = cashflow.returns(cashflow.with_irr(g))
     return g.select("loan_id", "default_month", "recovery", "total_return_rate", "irr_annual")
 

@@ -14,6 +14,7 @@ from riskloom.functions.aggs import quantile
 from riskloom.functions.exprs import hash_uniform
 from riskloom.plans.loan_prep import ID_KEY, loan_rows, standard_target
 from riskloom.sources.tables import nan_as_null, read_table
+from riskloom.functions.aggs import attach_row
 
 
 def _book(spark: SparkSession, base: str) -> DataFrame:
@@ -63,7 +64,7 @@ def numeric_scaling(spark: SparkSession, base: str) -> DataFrame:
     d = loan_rows(_book(spark, base), cols, content=True)
     d = d.select("loan_id", ID_KEY, *[nan_as_null(F.col(c)).alias(c) for c in cols])
     params = scaling_params(d.filter(is_train()), cols)
-    j = d.crossJoin(F.broadcast(params))
+    j = attach_row(d, params)
     return j.select("loan_id", *[standard_scale(F.col(c), c).alias(f"{c}_z") for c in cols],
                     *[minmax_scale(F.col(c), c).alias(f"{c}_mm") for c in cols],
                     *[robust_scale(F.col(c), c).alias(f"{c}_rb") for c in cols])
@@ -74,7 +75,7 @@ def scaling_audit(spark: SparkSession, base: str) -> DataFrame:
     d = loan_rows(_book(spark, base), ["loan_amnt"]).select(
         ID_KEY, nan_as_null(F.col("loan_amnt")).alias("x"), F.when(is_train(), "train").otherwise("test").alias("split"))
     params = d.filter(F.col("split") == "train").agg(F.avg("x").alias("_m"), F.stddev_pop("x").alias("_s"))
-    j = d.crossJoin(F.broadcast(params)).withColumn("z", _scaled(F.col("x"), F.col("_m"), F.col("_s")))
+    j = attach_row(d, params).withColumn("z", _scaled(F.col("x"), F.col("_m"), F.col("_s")))
     stacked = j.select("split", F.explode(F.array(
         F.struct(F.lit("raw").alias("stage"), F.col("x").alias("v")),
         F.struct(F.lit("scaled").alias("stage"), F.col("z").alias("v")))).alias("s")).select("split", "s.*")
@@ -92,7 +93,7 @@ def target_encoding(train: DataFrame, col: str, label: str, smoothing: float = 1
     glob = train.agg(F.avg(label).alias("_global"))
     per = train.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"),
                                                                  F.avg(label).alias("_mean"))
-    per = per.crossJoin(F.broadcast(glob)).select(
+    per = attach_row(per, glob).select(
         col, ((F.col("_n") * F.col("_mean") + smoothing * F.col("_global")) / (F.col("_n") + smoothing)).alias(f"{col}_te"))
     return per, glob
 
@@ -108,5 +109,5 @@ def target_encode_categories(spark: SparkSession, base: str) -> DataFrame:
     for c in cols:
         per, glob = target_encoding(train, c, "target")
         out = out.join(per, c, "left")
-    out = out.crossJoin(F.broadcast(glob))
+    out = attach_row(out, glob)
     return out.select("loan_id", *[F.coalesce(F.col(f"{c}_te"), F.col("_global")).alias(f"{c}_te") for c in cols])

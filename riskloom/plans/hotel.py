@@ -17,6 +17,7 @@ from riskloom.functions.distributions import chi2_upper_p, f_upper_p
 from riskloom.functions.exprs import MONTH_NAMES, bin_right_closed, hash_uniform, month_number
 from riskloom.operators.ordering import rank_within
 from riskloom.sources.tables import read_table, write_parquet
+from riskloom.functions.aggs import attach_row
 
 LEAKY = ["reservation_status", "reservation_status_date", "assigned_room_type"]
 
@@ -137,12 +138,12 @@ def histogram(spark: SparkSession, base: str, bins: int = 30, cap_quantile: floa
     """Equal-width histogram of room rate from its minimum to its 99th percentile (values above capped)."""
     d = bookings(spark, base).filter(F.col("adr").isNotNull()).select("adr")
     st = d.agg(F.min("adr").alias("lo"), quantile(F.col("adr"), cap_quantile).alias("cap"))
-    x = d.crossJoin(F.broadcast(st))
+    x = attach_row(d, st)
     capped = F.least(F.col("adr"), F.col("cap"))
     width = (F.col("cap") - F.col("lo")) / bins
     b = F.when(width <= 0, F.lit(1)).otherwise(F.floor((capped - F.col("lo")) / width).cast("int") + 1)
     counts = x.select(F.least(b, F.lit(bins)).alias("bin")).groupBy("bin").count()
-    grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).crossJoin(F.broadcast(st))
+    grid = attach_row(spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")), st)
     w = (F.col("cap") - F.col("lo")) / bins
     return grid.join(counts, "bin", "left").select(
         "bin", (F.col("lo") + (F.col("bin") - 1) * w).alias("lower"), (F.col("lo") + F.col("bin") * w).alias("upper"),
@@ -243,7 +244,7 @@ def category_collapse_audit(spark: SparkSession, base: str, top_n: int = 20) ->
     t = chi_square_table(cells, min_rows=0).join(rates, "feature")
     ret = t.agg(F.max(F.when(F.col("feature") == "after", F.col("statistic"))).alias("_a"),
                 F.max(F.when(F.col("feature") == "before", F.col("statistic"))).alias("_b"))
-    return t.crossJoin(F.broadcast(ret)).select(
+    return attach_row(t, ret).select(
         F.col("feature").alias("stage"), "levels", "statistic", "dof", "max_rate", "min_rate",
         (F.col("_a") / F.col("_b")).alias("retained"))
 

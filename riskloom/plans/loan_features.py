@@ -33,6 +33,7 @@ from riskloom.plans.loan_prep import (
 from riskloom.sources.tables import nan_as_null, read_table, write_parquet
 from riskloom.functions.exprs import any_not_null
 from pyspark.sql.types import StringType
+from riskloom.functions.aggs import attach_row
 
 
 def _book(spark: SparkSession, base: str) -> DataFrame:
@@ -220,11 +221,11 @@ def impute(df: DataFrame, numeric: dict[str, Column], text: dict[str, Column],
     out = df
     if numeric:
         med = df.agg(*[quantile(e, 0.5, relative_error).alias(f"_med_{c}") for c, e in numeric.items()])
-        out = out.crossJoin(F.broadcast(med))
+        out = attach_row(out, med)
     for c, e in text.items():
         counts = df.select(e.alias("_v")).filter(F.col("_v").isNotNull()).groupBy("_v").count()
         mode = counts.agg(mode_of(F.col("_v"), F.col("count")).alias(f"_mode_{c}"))
-        out = out.crossJoin(F.broadcast(mode))
+        out = attach_row(out, mode)
     fills = {c: F.coalesce(e, F.col(f"_med_{c}")) for c, e in numeric.items()}
     fills.update({c: F.coalesce(e, F.col(f"_mode_{c}"), F.lit("Unknown")) for c, e in text.items()})
     return out.withColumns(fills).drop(*[f"_med_{c}" for c in numeric], *[f"_mode_{c}" for c in text])
@@ -253,7 +254,7 @@ def loan_domain_repair(spark: SparkSession, base: str) -> DataFrame:
     lo, hi = iqr_fences(F.col("annual_inc"))
     stats = d.agg(quantile(F.when(F.col("dti") < 999, F.col("dti")), 0.5).alias("_dti_med"),
                   lo.alias("_inc_lo"), hi.alias("_inc_hi"))
-    d = d.crossJoin(F.broadcast(stats))
+    d = attach_row(d, stats)
     return d.select(
         "loan_id",
         F.when(F.col("dti") >= 999, F.col("_dti_med")).otherwise(F.col("dti")).alias("dti"),
@@ -279,7 +280,7 @@ def treat_outliers(df: DataFrame, cols: list[str], method: str = "iqr", suffix:
         else:
             raise ValueError(method)
         aggs += [lo.alias(f"_lo_{c}"), hi.alias(f"_hi_{c}"), quantile(x, 0.5, relative_error).alias(f"_med_{c}")]
-    out = df.crossJoin(F.broadcast(df.agg(*aggs)))
+    out = attach_row(df, df.agg(*aggs))
     keep = F.lit(True)
     new = {}
     for c in cols:
@@ -417,7 +418,7 @@ def collapse_rare(df: DataFrame, value: Column, coverage: float = 0.99, top_n: i
     counts = df.select(value.alias("value")).groupBy("value").count()
     total = counts.agg(F.sum("count").alias("_total"))
     w = Window.orderBy(F.col("count").desc(), F.col("value").asc())
-    ranked = counts.filter(F.col("value").isNotNull()).crossJoin(F.broadcast(total)).select(
+    ranked = attach_row(counts.filter(F.col("value").isNotNull()), total).select(
         "value", "count",
         F.row_number().over(w).alias("rank"),
         (F.sum("count").over(w.rowsBetween(Window.unboundedPreceding, 0)) / F.col("_total")).alias("share"),

@@ -23,6 +23,7 @@ from riskloom.plans.hotel import bookings
 from riskloom.functions.exprs import hash_uniform
 from riskloom.plans.loan_prep import ID_KEY, loan_rows, standard_target
 from riskloom.sources.tables import nan_as_null, read_table
+from riskloom.functions.aggs import attach_row
 
 
 def _book(spark: SparkSession, base: str) -> DataFrame:
@@ -85,7 +86,7 @@ def categorical_summary(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).alias("distinct"), mode_of(F.col("value"), F.col("count")).alias("mode"),
         F.max("count").alias("_mc"))
     names = spark.createDataFrame([(c,) for c in cols], "column string")
-    out = names.join(present, "column", "left").crossJoin(F.broadcast(total))
+    out = attach_row(names.join(present, "column", "left"), total)
     return out.select("column", F.coalesce(F.col("distinct"), F.lit(0)).cast("bigint").alias("distinct"), "mode",
                       (F.col("_mc") / F.col("_n")).alias("mode_share"))
 
@@ -99,7 +100,7 @@ def table_quality(df: DataFrame, name: str) -> DataFrame:
     stats = df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(missing_cells == 0).alias("complete_rows"),
                    F.sum(missing_cells).alias("_cells"))
     distinct = df.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
-    return stats.crossJoin(distinct).select(
+    return attach_row(stats, distinct).select(
         F.lit(name).alias("table_name"), "rows", F.lit(len(fields)).alias("columns"),
         F.lit(numeric).alias("numeric_columns"), F.lit(text).alias("text_columns"), "complete_rows",
         (100.0 * F.col("_cells") / (F.col("rows") * len(fields))).alias("missing_pct"),
@@ -161,7 +162,7 @@ def spearman_with_binary(df: DataFrame, feature: str, label: str) -> DataFrame:
     run = running_totals(per, "v", ["cnt"], descending=False)
     rx = F.col("before_cnt") + (F.col("cnt") + 1) / 2
     tot = per.agg(F.sum("cnt").alias("tot_n"), F.sum("pos").alias("tot_pos"))
-    j = run.crossJoin(F.broadcast(tot))
+    j = attach_row(run, tot)
     n0 = F.col("tot_n") - F.col("tot_pos")
     ry0, ry1 = (n0 + 1) / 2, n0 + (F.col("tot_pos") + 1) / 2
     s = j.agg(F.first("tot_n").alias("nn"), F.first("tot_pos").alias("np"),
@@ -212,7 +213,7 @@ def mutual_information(spark: SparkSession, base: str, bins: int = 10, threshold
     cols = list(cols or ["loan_amnt", "installment", "annual_inc", "dti", "revol_bal", "fico_range_low"])
     d = _labelled(spark, base, cols)
     rng = d.agg(*[x for c in cols for x in (F.min(c).alias(f"lo_{c}"), F.max(c).alias(f"hi_{c}"))])
-    j = d.crossJoin(F.broadcast(rng))
+    j = attach_row(d, rng)
     structs = []
     for c in cols:
         lo, hi = F.col(f"lo_{c}"), F.col(f"hi_{c}")
@@ -272,7 +273,8 @@ def prune_features(spark: SparkSession, base: str, protected=("loan_amnt",), cor
     pairs = pairwise_correlation(d, cols)
     variances = d.agg(*[F.var_samp(c).alias(c) for c in cols])
     stats = pairs.filter(F.col("col_a") < F.col("col_b")).groupBy().agg(
-        F.collect_list(F.struct("col_a", "col_b", "r")).alias("pairs")).crossJoin(variances)
+        F.collect_list(F.struct("col_a", "col_b", "r")).alias("pairs"))
+    stats = attach_row(stats, variances)
     protected = set(protected)
 
     def finish(batches):
@@ -339,10 +341,10 @@ def outlier_stats(df: DataFrame, cols: list[str]) -> DataFrame:
 def outlier_flag_columns(df: DataFrame, cols: list[str]) -> DataFrame:
     """Adds <c>_iqr, <c>_z and <c>_mad flags (null values never flagged)."""
     st = outlier_stats(df, cols)
-    j = df.crossJoin(F.broadcast(st))
+    j = attach_row(df, st)
     dev = j.select("*", *[F.abs(F.col(c) - F.col(f"med_{c}")).alias(f"_dev_{c}") for c in cols])
     mad = dev.agg(*[quantile(F.col(f"_dev_{c}"), 0.5).alias(f"mad_{c}") for c in cols])
-    out = dev.crossJoin(F.broadcast(mad))
+    out = attach_row(dev, mad)
     flags = {}
     for c in cols:
         x = F.col(c)

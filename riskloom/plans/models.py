@@ -24,6 +24,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.aggs import attach_row
 from riskloom.functions.exprs import first_digit_run, hash_uniform, percent_number
 from riskloom.operators import evaluation
 from riskloom.plans.loan_prep import ID_KEY, grade_number, loan_rows, standard_target
@@ -416,7 +417,7 @@ def feature_attribution(spark: SparkSession, base: str) -> DataFrame:
     scored = model.transform(test).withColumn("z", vector_to_array("features"))
     base_z = model.transform(train).select(vector_to_array("features").alias("z")).agg(
         *[F.avg(F.col("z")[i]).alias(f"m{i}") for i in range(len(FEATURES))])
-    j = scored.crossJoin(F.broadcast(base_z))
+    j = attach_row(scored, base_z)
     contrib = F.array(*[F.struct(F.lit(f).alias("feature"), (F.lit(c) * (F.col("z")[i] - F.col(f"m{i}"))).alias("value"))
                         for i, (f, c) in enumerate(zip(FEATURES, coefs))])
     return j.select("loan_id", F.explode(contrib).alias("c")).select("loan_id", "c.feature", F.col("c.value").alias(

@@ -23,6 +23,7 @@ from riskloom.plans.loan_prep import (
     standard_target,
 )
 from riskloom.sources.tables import read_table, write_parquet
+from riskloom.functions.aggs import attach_row
 
 
 def _book(spark: SparkSession, base: str) -> DataFrame:
@@ -68,7 +69,7 @@ def rescale_probabilities(spark: SparkSession, base: str, target_rate: float = 0
     m = d.agg(F.avg("p").alias("_m"))
     factor = F.when(F.col("_m") == 0, F.lit(1.0)).otherwise(F.lit(target_rate) / F.col("_m"))
     scaled = F.col("p") * factor
-    return d.crossJoin(F.broadcast(m)).select(
+    return attach_row(d, m).select(
         "loan_id", "p", F.least(F.greatest(scaled, F.lit(0.0)), F.lit(cap)).alias("p_rescaled"))
 
 
@@ -184,7 +185,7 @@ def undersample(spark: SparkSession, base: str, share: float = 0.5) -> DataFrame
     n1 = d.agg(F.count_if(F.col("target") == 1).alias("_n1"))
     quota = F.floor(F.col("_n1") * (1 - share) / share)
     neg = rank_within(d.filter(F.col("target") == 0).select("loan_id", "target", "u"), ["target"], "u", ["loan_id"])
-    kept_neg = neg.crossJoin(F.broadcast(n1)).filter(F.col("pos") < quota).select("loan_id", "target")
+    kept_neg = attach_row(neg, n1).filter(F.col("pos") < quota).select("loan_id", "target")
     return d.filter(F.col("target") == 1).select("loan_id", "target").unionByName(kept_neg)
 
 
@@ -285,7 +286,7 @@ def select_portfolio(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
     def mm(x, lo, hi):
         return F.when(F.col(hi) == F.col(lo), F.lit(0.0)).otherwise((x - F.col(lo)) / (F.col(hi) - F.col(lo)))
 
-    blend = d.crossJoin(F.broadcast(st)).select(
+    blend = attach_row(d, st).select(
         F.lit("blend").alias("method"), "loan_id",
         (0.3 * mm(F.col("ret"), "r0", "r1") + 0.7 * mm(1 - F.col("p"), "s0", "s1")).alias("score"))
     parts = []
