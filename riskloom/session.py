@@ -28,6 +28,7 @@ def configure(spark: SparkSession) -> SparkSession:
         if conf.get(key, None) is None:
             conf.set(key, value)
     ship_package(spark)
+    checkpoint_dir(spark)
     return spark
 
 
@@ -50,14 +51,15 @@ def local_session(cpus: int = 8, shuffle_partitions: int = 8, app: str = "risklo
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in spark.checkpoint.dir.
+    """The shared checkpoint folder the cluster names in spark.checkpoint.dir, registered for ``checkpoint()``.
 
     When the setting is unset (a local test session), a fresh folder under the
     system temporary directory is created and registered.
     """
-    found = spark.conf.get("spark.checkpoint.dir", None)
-    if not found:
-        found = spark.sparkContext.getCheckpointDir()
+    registered = spark.sparkContext.getCheckpointDir()
+    if registered:
+        return registered
+    found = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
     if not found:
         found = tempfile.mkdtemp(prefix="riskloom-ckpt-")
         spark.conf.set("spark.checkpoint.dir", found)
