@@ -8,13 +8,16 @@ the latest record per key and writes version ``v=<batch id>``.  A batch that
 is replayed after a failure rewrites the same version, so the merge is
 idempotent, and readers always take the highest complete version.
 
-Checkpoints and tables live under the cluster's shared ``spark.checkpoint.dir``.
+Checkpoints and tables live under the cluster's shared ``spark.checkpoint.dir``;
+folders are listed through the Hadoop FileSystem API, so the same code works
+on a local disk, HDFS or an object store.  The de-duplication state grows with
+the feed, so the RocksDB state store is the library default (see
+``riskloom.session``).
 """
 
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,33 +28,49 @@ from riskloom.session import checkpoint_dir
 RECORD_FIELDS = ["payment_id", "due_month", "received_at", "amount", "status"]
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """(FileSystem, Path) of ``path`` under the session's Hadoop configuration."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _hadoop_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def feed_stream(spark: SparkSession, path: str, schema: StructType, files_per_trigger: int = 1) -> DataFrame:
     """The payment feed at ``path`` (a Parquet file or folder) as a streaming DataFrame."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return reader.parquet(path)
-    folder, name = os.path.split(path)
+    folder, name = path.rstrip("/").rsplit("/", 1)
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
 def _work_dir(spark: SparkSession, job: str, source: str) -> str:
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return os.path.join(checkpoint_dir(spark), job, tag)
+    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return "/".join([checkpoint_dir(spark).rstrip("/"), job, tag])
 
 
-def _versions(table: str) -> list[int]:
-    if not os.path.isdir(table):
+def versions(spark: SparkSession, table: str) -> list[int]:
+    """Complete versions (folders ``v=<batch>`` holding a ``_SUCCESS`` marker) of a merged table."""
+    fs, p = _hadoop_path(spark, table)
+    if not fs.exists(p):
         return []
+    jvm = spark.sparkContext._jvm
     out = []
-    for name in os.listdir(table):
-        if name.startswith("v=") and os.path.exists(os.path.join(table, name, "_SUCCESS")):
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
             out.append(int(name[2:]))
     return sorted(out)
 
 
 def latest_version(spark: SparkSession, table: str) -> DataFrame | None:
-    vs = _versions(table)
-    return spark.read.parquet(os.path.join(table, f"v={vs[-1]}")) if vs else None
+    vs = versions(spark, table)
+    return spark.read.parquet(f"{table}/v={vs[-1]}") if vs else None
 
 
 def keyed_merge(key: list[str], order: list[str], count_col: str):
@@ -66,11 +85,11 @@ def keyed_merge(key: list[str], order: list[str], count_col: str):
         def run(batch: DataFrame, batch_id: int) -> None:
             spark = batch.sparkSession
             fresh = latest(batch.withColumn(count_col, F.lit(1).cast("bigint")))
-            prior_versions = [v for v in _versions(table) if v < batch_id]
+            prior_versions = [v for v in versions(spark, table) if v < batch_id]
             if prior_versions:
-                prev = spark.read.parquet(os.path.join(table, f"v={prior_versions[-1]}"))
+                prev = spark.read.parquet(f"{table}/v={prior_versions[-1]}")
                 fresh = latest(prev.unionByName(fresh))
-            fresh.write.mode("overwrite").parquet(os.path.join(table, f"v={batch_id}"))
+            fresh.write.mode("overwrite").parquet(f"{table}/v={batch_id}")
 
         return run
 
@@ -81,14 +100,14 @@ def run_keyed_upsert(spark: SparkSession, source: str, job: str, key: list[str],
                      prepare=None) -> str:
     """Stream the feed into a table keyed by ``key``; returns the table folder once the feed is drained."""
     work = _work_dir(spark, job, source)
-    table = os.path.join(work, "table")
+    table = f"{work}/table"
     schema = spark.read.parquet(source).schema
     stream = feed_stream(spark, source, schema)
     if prepare is not None:
         stream = prepare(stream)
     stream = stream.dropDuplicates(["payment_id"])
     query = (stream.writeStream.foreachBatch(keyed_merge(key, order, "n_records")(table))
-             .option("checkpointLocation", os.path.join(work, "checkpoint"))
+             .option("checkpointLocation", f"{work}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return table
@@ -101,7 +120,7 @@ def _read_table(spark: SparkSession, table: str, schema: str) -> DataFrame:
 
 def payment_status_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Current status per loan: its latest record (by received time, then payment id) and record count."""
-    source = os.path.join(base, "loan_payments.parquet")
+    source = f"{base.rstrip('/')}/loan_payments.parquet"
     table = run_keyed_upsert(spark, source, "payment_status", ["loan_id"], ["received_at", "payment_id"],
                              prepare=lambda s: s.filter(F.col("received_at").isNotNull()))
     d = _read_table(spark, table, "loan_id string, payment_id bigint, due_month date, received_at timestamp, "
@@ -116,7 +135,7 @@ def late_limit(due_month: Column, days: int = 60) -> Column:
 
 def counted_records(spark: SparkSession, base: str) -> DataFrame:
     """The record that counts for each (loan, due month): the latest arrival, corrections applied."""
-    source = os.path.join(base, "loan_payments.parquet")
+    source = f"{base.rstrip('/')}/loan_payments.parquet"
     table = run_keyed_upsert(spark, source, "payment_monthly", ["loan_id", "due_month"], ["received_at", "payment_id"])
     d = _read_table(spark, table, "loan_id string, due_month date, payment_id bigint, received_at timestamp, "
                                   "amount double, status string, n_records bigint")
@@ -128,9 +147,20 @@ def late_records(spark: SparkSession, base: str) -> DataFrame:
     return counted_records(spark, base).filter("late")
 
 
+def late_table_path(spark: SparkSession, base: str) -> str:
+    """Where the side table of late records of the feed in ``base`` is written."""
+    return _work_dir(spark, "payment_monthly", f"{base.rstrip('/')}/loan_payments.parquet") + "/late_records"
+
+
 def payment_monthly_totals(spark: SparkSession, base: str) -> DataFrame:
-    """Monthly collected totals from the feed, corrections applied and very late records set aside."""
-    d = counted_records(spark, base)
+    """Monthly collected totals from the feed, corrections applied and very late records set aside.
+
+    Event time is the due month.  The counted record of a (loan, month) that
+    arrived more than 60 days after the month ended is written to a side
+    table (``late_table_path``) and excluded from the totals.
+    """
+    d = counted_records(spark, base).cache()
+    d.filter("late").drop("late").write.mode("overwrite").parquet(late_table_path(spark, base))
     used = ~F.col("late")
     return d.groupBy("due_month").agg(
         F.count_if(used).alias("loans"),
