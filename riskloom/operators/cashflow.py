@@ -6,14 +6,20 @@ projection and totals need no schedule at all.
 
 Cash flows are proportional to P, so a loan's internal rate of return depends
 only on (r, n, default month, recovery).  IRRs are solved once per distinct
-combination, by bisection inside a Spark ``aggregate`` expression (JVM-side,
-no Python), and joined back to the loans.
+combination and joined back to the loans.  The solver over a table of paths
+is a bisection vectorised with numpy in a pandas UDF (one Arrow batch of paths
+at a time, all iterations as array operations); ``irr_monthly`` states the same
+bisection as a Spark ``aggregate`` expression for use on a single column.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 IRR_ITERATIONS = 64
 IRR_LO = -1.0 + 1e-12
@@ -120,12 +126,35 @@ def annual_from_monthly(m: Column) -> Column:
     return F.pow(1 + m, 12) - 1
 
 
+def _npv_np(m, A, c, final, t):
+    with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
+        annuity = np.where(np.abs(m) < 1e-15, c, (1 - np.power(1 + m, -c)) / m)
+        return A * annuity + final * np.power(1 + m, -t) - 1
+
+
+@pandas_udf(DoubleType())
+def bisect_irr(A: pd.Series, c: pd.Series, final: pd.Series, t: pd.Series) -> pd.Series:
+    """Monthly IRR of each path (null without a root), by the bisection of ``irr_monthly`` on whole batches."""
+    a, cc, f, tt = (x.to_numpy(dtype=float) for x in (A, c, final, t))
+    lo = np.full(a.shape, IRR_LO)
+    hi = np.full(a.shape, IRR_HI)
+    for _ in range(IRR_ITERATIONS):
+        mid = (lo + hi) / 2
+        up = _npv_np(mid, a, cc, f, tt) > 0
+        lo = np.where(up, mid, lo)
+        hi = np.where(up, hi, mid)
+    root = (lo + hi) / 2
+    has_root = (a * cc + f > 0) & (_npv_np(np.full(a.shape, IRR_HI), a, cc, f, tt) < 0)
+    return pd.Series(np.where(has_root, root, np.nan))
+
+
 def irr_table(keys: DataFrame, r: str = "r", n: str = "n", d: str = "default_month", rec: str = "recovery") -> DataFrame:
     """Monthly and annual IRR for each distinct (r, n, default month, recovery) row of ``keys``."""
     distinct = keys.select(r, n, d, rec).distinct()
     A, c, final, t = _path_terms(F.col(r), F.col(n).cast("double"), F.col(d).cast("double"), F.col(rec))
     terms = distinct.withColumns({"_A": A, "_c": c, "_f": final, "_t": t})
-    m = _bisect(F.col("_A"), F.col("_c"), F.col("_f"), F.col("_t"))
+    m = bisect_irr(F.col("_A"), F.col("_c"), F.col("_f"), F.col("_t"))
+    m = F.when(~F.isnan(m), m)
     return terms.withColumn("irr_monthly", m).drop("_A", "_c", "_f", "_t").withColumn("irr_annual", annual_from_monthly(F.col("irr_monthly")))
 
 
