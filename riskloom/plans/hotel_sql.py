@@ -60,3 +60,68 @@ SELECT grp, negatives, positives, positive_rate, ratio,
        WHEN ratio > 2 THEN 'moderate' ELSE 'balanced' END AS severity
 FROM r
 """
+
+
+# Right-closed bins with the lowest edge included: lead time capped at 365, nights capped at 14.
+LEAD_EDGES = [0, 7, 14, 30, 60, 90, 180, 365]
+NIGHT_EDGES = [0, 1, 2, 3, 5, 7, 10, 14]
+
+
+def _bin_case(x: str, edges: list[int]) -> str:
+    parts = [f"WHEN {x} >= {edges[0]} AND {x} <= {edges[1]} THEN 1"]
+    parts += [f"WHEN {x} > {edges[i - 1]} AND {x} <= {edges[i]} THEN {i}" for i in range(2, len(edges))]
+    return "CASE " + " ".join(parts) + " END"
+
+
+def _edges(edges: list[int]) -> str:
+    return "(VALUES " + ", ".join(f"({i}, {float(edges[i - 1])}, {float(edges[i])})" for i in range(1, len(edges))) + ")"
+
+
+MEAN_BY_BIN_SQL = f"""
+WITH b AS ({_DISTINCT}),
+x AS (
+  SELECT is_canceled, least(lead_time, 365) AS lt,
+    least(stays_in_weekend_nights + stays_in_week_nights, 14) AS nt FROM b
+),
+binned AS (
+  SELECT 'lead_time' AS variable, {_bin_case("lt", LEAD_EDGES)} AS bin, is_canceled FROM x
+  UNION ALL
+  SELECT 'nights', {_bin_case("nt", NIGHT_EDGES)}, is_canceled FROM x
+),
+edges AS (
+  SELECT 'lead_time' AS variable, * FROM {_edges(LEAD_EDGES)} e(bin, lower, upper)
+  UNION ALL
+  SELECT 'nights', * FROM {_edges(NIGHT_EDGES)} e(bin, lower, upper)
+)
+SELECT g.variable, CAST(g.bin AS INTEGER) AS bin, e.lower, e.upper, g.n, g.cancel_rate
+FROM (SELECT variable, bin, count(*) AS n, avg(is_canceled) AS cancel_rate FROM binned WHERE bin IS NOT NULL
+      GROUP BY variable, bin) g
+JOIN edges e ON e.variable = g.variable AND e.bin = g.bin
+"""
+
+HISTOGRAM_SQL = f"""
+WITH b AS ({_DISTINCT}),
+v AS (SELECT adr FROM b WHERE adr IS NOT NULL),
+s AS (SELECT quantile_cont(adr, 0.99) AS cap, min(adr) AS lo FROM v),
+c AS (
+  SELECT CAST(CASE WHEN s.cap = s.lo THEN 1
+                   ELSE least(floor((least(v.adr, s.cap) - s.lo) / ((s.cap - s.lo) / 30)) + 1, 30) END AS INTEGER) AS bin
+  FROM v, s
+),
+counts AS (SELECT bin, count(*) AS n FROM c GROUP BY bin)
+SELECT CAST(k AS INTEGER) AS bin, s.lo + (k - 1) * (s.cap - s.lo) / 30 AS lower, s.lo + k * (s.cap - s.lo) / 30 AS upper,
+  COALESCE(counts.n, 0) AS count
+FROM range(1, 31) r(k) CROSS JOIN s LEFT JOIN counts ON counts.bin = r.k
+"""
+
+PIVOT_TABLE_SQL = f"""
+WITH b AS ({_DISTINCT}),
+m AS (
+  SELECT hotel, adr, NULLIF(list_position(['January','February','March','April','May','June','July','August',
+                                            'September','October','November','December'], trim(arrival_date_month)), 0) AS mon
+  FROM b WHERE is_canceled = 0 AND adr IS NOT NULL
+)
+SELECT CAST(mon AS INTEGER) AS month_number, avg(adr) FILTER (WHERE hotel = 'City Hotel') AS city,
+  avg(adr) FILTER (WHERE hotel = 'Resort Hotel') AS resort
+FROM m WHERE mon IS NOT NULL GROUP BY mon
+"""

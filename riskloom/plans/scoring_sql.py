@@ -106,3 +106,17 @@ SAMPLE_ROWS_SQL = f"""
 WITH l AS ({loans_cte(content=True)})
 SELECT loan_id, {u_sql('sample')} AS u FROM l ORDER BY u, loan_id LIMIT 1000
 """
+
+PORTFOLIO_ROI_SQL = f"""
+WITH l AS ({loans_cte()}),
+s AS (
+  SELECT {term_sql()} AS term_months, loan_amnt, {_P} AS p,
+    (1 - {_P}) * {percent_sql('int_rate')} / 100 - 0.3 * {_P} AS ret
+  FROM l WHERE {grade_sql('grade')} IS NOT NULL AND {percent_sql('int_rate')} IS NOT NULL AND loan_amnt IS NOT NULL
+    AND NOT isnan(loan_amnt)
+)
+SELECT CAST(term_months AS INTEGER) AS term_months, count(*) AS n, sum(loan_amnt) AS invested,
+  sum(loan_amnt * ret) AS profit, sum(loan_amnt * ret) / sum(loan_amnt) AS roi, avg(p) AS mean_p,
+  avg(ret) / (stddev_pop(ret) + 1e-8) AS risk_scaled
+FROM s GROUP BY term_months
+"""
