@@ -7,6 +7,8 @@ defaults that are unset, so a cluster's own settings always win.
 
 from __future__ import annotations
 
+import hashlib
+import io
 import os
 import tempfile
 import zipfile
@@ -30,8 +32,8 @@ def configure(spark: SparkSession) -> SparkSession:
     for key, value in DEFAULTS.items():
         if conf.get(key, None) is None:
             conf.set(key, value)
-    ship_package(spark)
     checkpoint_dir(spark)
+    ship_package(spark)
     return spark
 
 
@@ -78,9 +80,10 @@ def ship_package(spark: SparkSession) -> None:
 
     Vectorised UDFs defined in the package are pickled by reference, so the
     executors must be able to import it.  A cluster normally installs it or
-    passes it with ``--py-files``; when that was not done, the package
-    directory is zipped on the driver and added with ``addPyFile``, which Spark
-    copies to every executor.
+    passes it with ``--py-files``; when that was not done, the package is
+    zipped in memory, written once into the shared checkpoint folder (named by
+    its content hash) and added with ``addPyFile``, which every executor
+    fetches from there.
     """
     sc = spark.sparkContext
     app = sc.applicationId
@@ -90,11 +93,21 @@ def ship_package(spark: SparkSession) -> None:
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(pkg_dir)
     name = os.path.basename(pkg_dir)
-    out = os.path.join(tempfile.mkdtemp(prefix=f"{name}-code-"), f"{name}.zip")
-    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(pkg_dir):
-            for f in files:
-                if f.endswith(".py") or f.endswith(".sql"):
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in sorted(os.walk(pkg_dir)):
+            for f in sorted(files):
+                if f.endswith(".py"):
                     full = os.path.join(folder, f)
                     zf.write(full, os.path.relpath(full, root))
-    sc.addPyFile(out)
+    data = buf.getvalue()
+    digest = hashlib.sha1(data).hexdigest()[:16]
+    target = f"{checkpoint_dir(spark).rstrip('/')}/code/{name}-{digest}.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        out = fs.create(path, True)
+        out.write(bytearray(data))
+        out.close()
+    sc.addPyFile(target)
