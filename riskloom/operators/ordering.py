@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from riskloom.functions.aggs import attach_row
 
 DEFAULT_BUCKETS = 1 << 14
+# Value-ordered buckets come from a quantile sketch; 1,024 near-equal buckets keep its cost small.
+VALUE_BUCKETS = 1 << 10
 
 
 def rank_within(
@@ -47,26 +49,44 @@ def rank_within(
     return ranked.withColumn(position, F.col("_off") + F.row_number().over(wb) - 1).drop("_bkt", "_off")
 
 
+def value_buckets(df: DataFrame, order: str, buckets: int, out: str = "_bkt") -> tuple[DataFrame, int]:
+    """Adds ``out``: a bucket number that increases with ``order``, with buckets of similar row counts.
+
+    Cut points are approximate quantiles of ``order`` (at most ``buckets`` - 1
+    of them, collected to the driver), applied by ``Bucketizer``'s binary
+    search.  Equal-width ranges would put most rows in a few buckets whenever
+    one far outlier stretches the range.  Returns the frame and the number
+    of buckets used.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = df.agg(F.percentile_approx(F.col(order).cast("double"), probs, 10 * buckets).alias("c")).first()["c"]
+    inner = sorted({float(c) for c in (cuts or []) if c is not None and c == c})
+    splits = [float("-inf"), *inner, float("inf")]
+    tagged = Bucketizer(splits=splits, inputCol="_ord", outputCol="_b", handleInvalid="keep").transform(
+        df.withColumn("_ord", F.col(order).cast("double")))
+    return tagged.withColumn(out, F.col("_b").cast("int")).drop("_ord", "_b"), len(splits) - 1
+
+
 def running_totals(
     df: DataFrame,
     order: str,
     sums: Sequence[str],
     descending: bool = True,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int = VALUE_BUCKETS,
 ) -> DataFrame:
     """Inclusive running sums of ``sums`` along ``order`` (distinct values expected, one row each).
 
-    Rows are bucketed by equal-width ranges of ``order`` between its minimum and
-    maximum.  Adds ``cum_<s>`` and ``before_<s>`` (exclusive) columns.
+    Rows are split into value-ordered buckets of similar size
+    (``value_buckets``); a small table of per-bucket totals gives each
+    bucket's offset, and the row-level window runs inside each bucket only.
+    Adds ``cum_<s>`` and ``before_<s>`` (exclusive) columns.
     """
     x = F.col(order)
-    stats = df.agg(F.min(order).alias("_lo"), F.max(order).alias("_hi"))
-    width = F.col("_hi") - F.col("_lo")
-    raw_b = F.when(width <= 0, F.lit(0)).otherwise(F.floor((x - F.col("_lo")) / width * F.lit(buckets)))
-    b = F.least(raw_b.cast("int"), F.lit(buckets - 1))
+    tagged, used = value_buckets(df, order, buckets)
     if descending:
-        b = F.lit(buckets - 1) - b
-    tagged = attach_row(df, stats).withColumn("_bkt", b).drop("_lo", "_hi")
+        tagged = tagged.withColumn("_bkt", F.lit(used - 1) - F.col("_bkt"))
     per = tagged.groupBy("_bkt").agg(*[F.sum(s).alias(f"_b_{s}") for s in sums])
     wo = Window.orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per.select("_bkt", *[F.coalesce(F.sum(f"_b_{s}").over(wo), F.lit(0)).alias(f"_o_{s}") for s in sums])
@@ -87,7 +107,7 @@ def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], buckets: int
     around each quantile position.  No task ever holds all values.
     """
     counts = df.filter(F.col(value).isNotNull()).groupBy(F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    run = running_totals(counts, "_v", ["_c"], descending=False, buckets=buckets)
+    run = running_totals(counts, "_v", ["_c"], descending=False)
     n = F.sum("_c")
     # 0-based positions of the order statistics below and above q * (n - 1), per quantile.
     aggs = []
@@ -125,7 +145,7 @@ def global_ntile(df: DataFrame, order: str, tiebreak: str, tiles: int, out: str
     tagged = attach_row(df, stats).withColumn("_u", u)
     ranked = rank_within(tagged, [order], "_u", [tiebreak], buckets=buckets, position="_pos", size="_gsz")
     per = tagged.groupBy(order).agg(F.count(F.lit(1)).alias("_gc"))
-    offs = running_totals(per, order, ["_gc"], descending=False, buckets=buckets).select(
+    offs = running_totals(per, order, ["_gc"], descending=False).select(
         order, F.col("before__gc").alias("_goff"))
     r = ranked.join(offs, order).withColumn("_r", F.col("_goff") + F.col("_pos"))
     q = F.floor(F.col("_n") / tiles)
