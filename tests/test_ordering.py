@@ -49,3 +49,20 @@ def test_global_ntile_matches_sql_ntile(spark, n, tiles):
     ordered = sorted(rows, key=lambda r: (r[1], r[0]))
     want = dict(zip([r[0] for r in ordered], _ntile(n, tiles)))
     assert got == want
+
+
+def test_running_totals_with_far_outlier(spark):
+    from pyspark.sql import functions as F
+
+    from riskloom.operators.ordering import running_totals, value_buckets
+
+    rng = np.random.default_rng(3)
+    vals = sorted(set(float(x) for x in rng.normal(100, 10, 3000).round(3))) + [1e12]
+    df = spark.createDataFrame([(v, 1.0) for v in vals], "v double, w double")
+    got = {r.v: (r.cum_w, r.before_w) for r in running_totals(df, "v", ["w"], descending=False, buckets=64).collect()}
+    for i, v in enumerate(vals):
+        assert got[v] == (i + 1.0, float(i))
+    tagged, used = value_buckets(df, "v", 64)
+    sizes = [r["count"] for r in tagged.groupBy("_bkt").count().collect()]
+    # Equal-width ranges would put all but one value in the first bucket.
+    assert max(sizes) <= 3 * len(vals) / used
