@@ -62,3 +62,17 @@ def test_compare_strategies_all_loans_and_cutoffs(spark, sf_mid, labelled):
     assert math.isclose(c.realized_return, (sub.funded_amnt * realised).sum() / sub.funded_amnt.sum(), rel_tol=1e-9)
     assert res["top_100_ratio"].n_loans == 100
     assert math.isclose(res["mix_50"].sd_return, 0.5 * c.sd_return, rel_tol=1e-9)
+
+
+def test_portfolio_decision_marks_one_chosen_rule(spark, sf_mid):
+    pdf = strategies.loan_portfolio_decision(spark, sf_mid).toPandas()
+    assert pdf.strategy.is_unique
+    assert pdf.chosen.sum() == 1
+    chosen = pdf[pdf.chosen].iloc[0]
+    assert chosen.strategy == "chosen_cutoff"
+    assert 0.05 <= chosen.chosen_cutoff <= 0.94 or chosen.chosen_cutoff == 1.0
+    assert (pdf.rescale_factor > 0).all()
+    judged = pdf.set_index("strategy")
+    # Every rule selects from the judged half, so none holds more loans than all of them.
+    assert (judged.n_loans <= judged.loc["all_loans", "n_loans"]).all()
+    assert ((pdf.default_rate >= 0) & (pdf.default_rate <= 1)).all()
