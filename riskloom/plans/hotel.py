@@ -6,6 +6,7 @@ is kept before anything is counted.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,6 +19,9 @@ from riskloom.functions.exprs import MONTH_NAMES, bin_right_closed, hash_uniform
 from riskloom.operators.ordering import rank_within
 from riskloom.sources.tables import read_table, write_parquet
 from riskloom.functions.aggs import attach_row
+from riskloom.session import output_dir
+
+LOG = logging.getLogger(__name__)
 
 LEAKY = ["reservation_status", "reservation_status_date", "assigned_room_type"]
 
@@ -66,6 +70,17 @@ def hotel_bookings_prepare(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def hotel_bookings_prepare_written(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """The prepared bookings written as Parquet (default: under the shared checkpoint folder) and read back.
+
+    The number of bookings dropped for having no guests is logged.
+    """
+    out = out_dir or output_dir(spark, "hotel_bookings_prepare", base)
+    report = write_prepared_bookings(spark, base, out)
+    LOG.info("hotel_bookings_prepare %s: %s", out, report)
+    return spark.read.parquet(out)
+
+
 def write_prepared_bookings(spark: SparkSession, base: str, path: str) -> dict[str, int]:
     """Write the prepared table as Parquet and report the rows dropped for zero guests."""
     write_parquet(hotel_bookings_prepare(spark, base), path)

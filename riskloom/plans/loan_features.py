@@ -8,6 +8,7 @@ per-column jobs.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +35,9 @@ from riskloom.sources.tables import nan_as_null, read_table, write_parquet
 from riskloom.functions.exprs import any_not_null
 from pyspark.sql.types import StringType
 from riskloom.functions.aggs import attach_row
+from riskloom.session import output_dir
+
+LOG = logging.getLogger(__name__)
 
 
 def _book(spark: SparkSession, base: str) -> DataFrame:
@@ -73,9 +77,16 @@ def loan_row_screen(spark: SparkSession, base: str) -> DataFrame:
                       (keep & ~F.col("blank_text")).alias("keep_strict"))
 
 
-def loan_book_clean(spark: SparkSession, base: str) -> DataFrame:
-    """The typed loan table, one row per loan (see ``write_clean_loans`` for the persisted form)."""
-    return typed_loans(_book(spark, base))
+def loan_book_clean(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """The typed loan table, one row per loan, written with its quarantine and read back.
+
+    Outputs go to ``out_dir`` (default: under the shared checkpoint folder);
+    the row-count report (read, kept, repeated, quarantined) is logged.
+    """
+    out = out_dir or output_dir(spark, "loan_book_clean", base)
+    report = write_clean_loans(spark, base, out)
+    LOG.info("loan_book_clean %s: %s", out, report)
+    return spark.read.parquet(os.path.join(out, "loans"))
 
 
 def quarantined_loan_rows(loan_book: DataFrame) -> DataFrame:

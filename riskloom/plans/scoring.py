@@ -24,6 +24,7 @@ from riskloom.plans.loan_prep import (
 )
 from riskloom.sources.tables import read_table, write_parquet
 from riskloom.functions.aggs import attach_row
+from riskloom.session import output_dir
 
 
 def _book(spark: SparkSession, base: str) -> DataFrame:
@@ -361,6 +362,13 @@ def write_risk_free_monthly(spark: SparkSession, base: str, path: str) -> None:
     write_parquet(risk_free_monthly(spark, base), path)
 
 
+def risk_free_monthly_written(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """The monthly risk-free table written for later joins (default: under the shared checkpoint folder) and read back."""
+    out = out_dir or output_dir(spark, "risk_free_monthly", base)
+    write_risk_free_monthly(spark, base, out)
+    return spark.read.parquet(out)
+
+
 def rate_history_stats(spark: SparkSession, base: str, start: str = "2010-01-01", end: str = "2020-12-31") -> DataFrame:
     """Count, mean, sample SD, range and span of each tenor over an inclusive date range."""
     daily = rates.latest_revision(read_table(spark, base, "treasury_daily"))

@@ -111,3 +111,9 @@ def ship_package(spark: SparkSession) -> None:
         out.write(bytearray(data))
         out.close()
     sc.addPyFile(target)
+
+
+def output_dir(spark: SparkSession, job: str, base: str) -> str:
+    """Default folder for a job's persisted outputs: under the shared checkpoint folder, per job and input."""
+    tag = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
+    return f"{checkpoint_dir(spark).rstrip('/')}/outputs/{job}/{tag}"
