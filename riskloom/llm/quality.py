@@ -128,7 +128,7 @@ def fit_quality(labelled: DataFrame, text: str = "text", label: str = "quality",
             w = _fit_shard(examples, updates, alpha, beta, l1, l2)
             yield pa.RecordBatch.from_arrays([pa.array([w.astype("<f4").tobytes()]), pa.array([len(examples)], pa.int64())], ["w", "n"])
 
-    got = rows.repartition(shards, F.xxhash64("t")).mapInArrow(fit, "w binary, n long").collect()
+    got = rows.repartition(shards).mapInArrow(fit, "w binary, n long").collect()
     if not got:
         return QualityModel(np.zeros((1 << BITS) + 1, np.float32))
     return QualityModel(np.average([np.frombuffer(r["w"], "<f4") for r in got], axis=0, weights=[r["n"] for r in got]).astype(np.float32))
