@@ -18,6 +18,8 @@ from riskloom.llm.columns import stored
 from riskloom.sources.tables import read_table
 
 WINDOW = 10
+#: Most row ids (some 50 bytes each) that are sent to every task.
+BROADCAST_ROWS = 1_000_000
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: ASCII other than digits and letters stands between words; all other characters belong to them.
 _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -70,7 +72,10 @@ def find_windows(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text
     places = words.join(rarest.select("word", "offset", "length", F.xxhash64("window").alias("window_id")), "word").filter(
         (start >= 0) & (start + F.col("length") <= F.col("n")))
     places = stored(places.select("row_id", start.alias("start"), "length", "window_id").distinct(), "places")
-    held = numbered.join(places, "row_id").select(
+    # Only documents with a place are read again; their ids go to all tasks if they are few enough to hold in memory.
+    ids = places.select("row_id").distinct()
+    read = numbered.join(F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids, "row_id", "left_semi")
+    held = read.join(places, "row_id").select(
         "row_id", "start", "length", F.slice("words", F.col("start") + 1, F.col("length")).alias("window"))
     return held.distinct().join(rarest.select("window", "items"), "window").select("row_id", "start", "length", "items")
 
@@ -80,38 +85,43 @@ def row_id(doc_id: str, text: str) -> Column:
     return F.struct(F.col(doc_id).cast("string").alias("id"), F.xxhash64(F.col(text)).alias("text")).alias("row_id")
 
 
-def with_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id",
-               item_text: str = "text", size: int = WINDOW) -> DataFrame:
-    """``docs`` with ``leaked_words`` (words inside any occurrence of a window) and ``leaked_items`` (sorted ids of the items found).
-
-    Documents without a match, also null and empty ones, have 0 and an empty
-    array.  Existing columns of these names are replaced.
-    """
+def leak_counts(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id",
+                item_text: str = "text", size: int = WINDOW) -> DataFrame:
+    """(row_id, leaked_words, leaked_items) of each document that holds a window of an item."""
     found = find_windows(docs, items, doc_id, text, item_id, item_text, size)
     # Occurrences overlap: each adds only the words after the furthest end so far.
     earlier = Window.partitionBy("row_id").orderBy("start", "length").rowsBetween(Window.unboundedPreceding, -1)
     end = F.col("start") + F.col("length")
     added = F.greatest(end - F.greatest(F.col("start"), F.coalesce(F.max(end).over(earlier), F.lit(0))), F.lit(0))
-    spans = found.select("row_id", "items", added.alias("added"))
-    per_doc = spans.groupBy("row_id").agg(
+    return found.select("row_id", "items", added.alias("added")).groupBy("row_id").agg(
         F.sum("added").alias("leaked_words"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("leaked_items"))
-    kept = docs.drop("leaked_words", "leaked_items")
-    return (
-        kept.withColumn("_row", row_id(doc_id, text))
-        .join(per_doc.withColumnRenamed("row_id", "_row"), "_row", "left")
-        .select(*[F.col(f"`{c}`") for c in kept.columns], F.coalesce("leaked_words", F.lit(0)).alias("leaked_words"),
-                F.coalesce("leaked_items", F.array().cast("array<string>")).alias("leaked_items"))
-    )
+
+
+def with_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id",
+               item_text: str = "text", size: int = WINDOW) -> DataFrame:
+    """``docs`` with ``leaked_words`` (words inside any occurrence of a window) and ``leaked_items`` (sorted ids of the items found).
+
+    Documents without a match, also null and empty ones, have 0 and an empty
+    array.  Existing columns of these names are replaced.
+    """
+    return _attach(docs.drop("leaked_words", "leaked_items").withColumn("_row", row_id(doc_id, text)),
+                   leak_counts(docs, items, doc_id, text, item_id, item_text, size))
+
+
+def _attach(rows: DataFrame, counts: DataFrame) -> DataFrame:
+    kept = [F.col(f"`{c}`") for c in rows.columns if c != "_row"]
+    return rows.join(counts.withColumnRenamed("row_id", "_row"), "_row", "left").select(
+        *kept, F.coalesce("leaked_words", F.lit(0)).alias("leaked_words"), F.coalesce("leaked_items", F.array().cast("array<string>")).alias("leaked_items"))
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Benchmark passages in every document: words hit, items found and whether the document is contaminated."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    counted = with_leaks(docs, read_table(spark, sf_dir, "benchmark"))
-    return counted.select(
+    lengths = docs.select("doc_id", row_id("doc_id", "text").alias("_row"), F.size(word_array(F.col("text"))).cast("long").alias("n_words"))
+    return _attach(lengths, leak_counts(docs, read_table(spark, sf_dir, "benchmark"))).select(
         "doc_id",
-        F.size(word_array(F.col("text"))).cast("long").alias("n_words"),
+        "n_words",
         F.col("leaked_words").cast("long").alias("n_hit"),
         F.size("leaked_items").cast("long").alias("n_items"),
         F.sha2(F.array_join("leaked_items", ","), 256).alias("items_sha256"),

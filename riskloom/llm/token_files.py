@@ -27,10 +27,10 @@ END_ID = 1
 PART_BYTES = 4 << 20
 #: Rules of one part, replaced in rounds; a pair must occur this often in a round to get a rule.
 MAX_RULES = 16_000
-ROUNDS = 8
+ROUNDS = 5
 LEAST_USES = 12
 _BINS = 20
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 _PART = "shard int, part int, n_docs int, n_ids long, doc_ids binary, n_symbols binary, left binary, right binary, expansion binary, symbols binary"
 
 
@@ -59,11 +59,21 @@ class WordTokenizer:
                 known[w] = older[w]
             else:
                 new.append(w)
-        for w, e in zip(new, self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)):
-            known[w] = np.array(e.ids, "<u4").tobytes()
+        for at in range(0, len(new), 2000):
+            known.update(zip(new[at : at + 2000], self._new_words(new[at : at + 2000])))
         return [b"".join(map(known.__getitem__, ws)) for ws in words]
 
 
+    def _new_words(self, words: list[bytes]) -> list[bytes]:
+        """Ids of each word, from one call over all of them with a zero character in between."""
+        texts = [w.decode("utf-8", "replace") for w in words]
+        ids = np.array(self.tokenizer.encode(" \0 ".join(texts), add_special_tokens=False).ids, "<u4")
+        between = np.flatnonzero(ids == self.tokenizer.encode("\0", add_special_tokens=False).ids[-1])
+        if len(between) == len(words) - 1 and not any("\0" in t for t in texts):
+            return [part.tobytes() for part in np.split(ids, np.concatenate([between, between + 1]).reshape(2, -1).T.ravel())[::2]]
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
 def compress(ids: np.ndarray, first_rule: int, end: int = END_ID) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Replaces frequent pairs round by round: (symbols, left sides, right sides); rule r is symbol ``first_rule + r``."""
     left, right = [np.zeros(0, np.uint32)], [np.zeros(0, np.uint32)]
@@ -73,11 +83,14 @@ def compress(ids: np.ndarray, first_rule: int, end: int = END_ID) -> tuple[np.nd
             break
         pairs = ids[:-1].astype(np.uint64) << np.uint64(32) | ids[1:]
         bins = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _BINS)).astype(np.int32)
-        inside = (ids[:-1] != end) & (ids[1:] != end)
-        counts = np.bincount(bins[inside], minlength=1 << _BINS)
+        stops = np.flatnonzero(ids == end)
+        bins[stops[stops < len(bins)]] = 0
+        bins[stops[stops > 0] - 1] = 0
+        counts = np.bincount(bins, minlength=1 << _BINS)
+        counts[0] = 0
         # One pair stands for each bin; another pair in the same bin waits for a later round.
         stands = np.zeros(1 << _BINS, np.uint64)
-        stands[bins[inside]] = pairs[inside]
+        stands[bins] = pairs
         room = (MAX_RULES - rules) // (ROUNDS - done)
         chosen = np.flatnonzero(counts >= LEAST_USES)
         if len(chosen) > room:
@@ -86,14 +99,16 @@ def compress(ids: np.ndarray, first_rule: int, end: int = END_ID) -> tuple[np.nd
             break
         symbol = np.zeros(1 << _BINS, np.uint32)
         symbol[chosen] = first_rule + rules + np.arange(len(chosen), dtype=np.uint32)
-        at = np.flatnonzero((symbol[bins] > 0) & (stands[bins] == pairs) & inside)
+        at = np.flatnonzero(symbol[bins])
+        at = at[stands[bins[at]] == pairs[at]]
         # Of pairs that overlap in a row, every second one is replaced.
         runs = np.flatnonzero(np.diff(at, prepend=-2) != 1)
         at = at[(np.arange(len(at)) - np.repeat(runs, np.diff(runs, append=len(at)))) % 2 == 0]
         keep = np.ones(len(ids), bool)
         keep[at + 1] = False
+        new = symbol[bins[at]]
         ids = ids.copy()
-        ids[at] = symbol[bins[at]]
+        ids[at] = new
         ids = ids[keep]
         left.append((stands[chosen] >> np.uint64(32)).astype(np.uint32))
         right.append(stands[chosen].astype(np.uint32))
