@@ -1,6 +1,6 @@
 """Token files: corpora as ids of a tokenizer, compressed with a grammar of repeated pairs.
 
-Documents are put in order of their id and cut into parts of a few million
+Documents are put in order of their id and cut into parts of a million or so
 ids.  In each part the most frequent pairs of neighbouring symbols are replaced
 by new symbols, round after round, so that common words and phrases end up as
 one symbol each.  A part stores the rules, the length of each rule's expansion
@@ -24,12 +24,12 @@ from riskloom.session import checkpoint_dir
 from riskloom.sources.tables import read_table
 
 END_ID = 1
-PART_BYTES = 4 << 20
+PART_BYTES = 2 << 20
 #: Rules of one part, replaced in rounds; a pair must occur this often in a round to get a rule.
-MAX_RULES = 16_000
+MAX_RULES = 6_000
 ROUNDS = 5
 LEAST_USES = 12
-_BINS = 20
+_BINS = 18
 REMEMBERED = 150_000
 _PART = "shard int, part int, n_docs int, n_ids long, doc_ids binary, n_symbols binary, left binary, right binary, expansion binary, symbols binary"
 
@@ -170,7 +170,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, doc_id: str =
         for batch in batches:
             at = 0
             for texts in chunks(batch.column(1), PART_BYTES):
-                coded = coder.encode(texts.cast(pa.binary()).to_pylist())
+                # Few texts at a time, so that their words stay in the processor's cache.
+                coded = [ids for few in chunks(texts, PART_BYTES // 8) for ids in coder.encode(few.cast(pa.binary()).to_pylist())]
                 ids = np.frombuffer(b"".join([x for c in coded for x in (c, end)]), "<u4")
                 symbols, left, right = compress(ids, first_rule)
                 stops = np.flatnonzero(symbols == END_ID) if END_ID < first_rule else None
