@@ -10,7 +10,8 @@ the k smallest hashes of its set:
    list each class under its rarest values; what many documents have in common,
    such as a licence text, rarely brings two of them together.
 3. In each list all classes are compared with one leader first.  Large groups
-   of copies become one component that way, at one pair per member.  Only pairs
+   of copies become one component that way, at one pair per member and list;
+   members far from the leader are then tried with others.  Only pairs
    that are in the same list but still in different components are compared
    afterwards.
 4. A pair is estimated on the union of both sketches, and if that does not rule
@@ -30,9 +31,11 @@ from riskloom.llm.words import LOWER, chunks, gram_hashes, mixed, split_words, w
 from riskloom.sources.tables import read_table
 
 SHINGLE = 5
-K = 32
-#: Of the 32 smallest values of a union, on average 24 are in both sets of a linked pair; fewer than 10 have a chance of about 3 in 100 million.
-SHARED = 10
+K = 64
+#: Of the 64 smallest values of a union, on average 48 are in both sets of a linked pair; fewer than 29 have a chance of about 1 in 10 million.
+SHARED = 29
+#: Times that the rest of a list is compared with one more member of its largest component, another one in every list.
+TURNS = 2
 #: Most class ids (16 bytes each) that are sent to every task.
 BROADCAST_ROWS = 2_000_000
 _CLASS = "doc long, class binary, n_shingles long, sketch array<long>"
@@ -109,6 +112,14 @@ def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, doc_id: str,
     return stored(joined.mapInArrow(verify, "a binary, b binary"), "links")
 
 
+def _open_lists(lists: DataFrame, roots: DataFrame) -> DataFrame:
+    """Entries of lists that still hold several components, with their own and the largest one of the list."""
+    placed = lists.join(roots.withColumnRenamed("node", "class"), "class", "left").select("value", "class", F.coalesce("root", "class").alias("root"))
+    per_root = placed.groupBy("value", "root").agg(F.count(F.lit(1)).alias("n"))
+    main = per_root.groupBy("value").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count(F.lit(1)).alias("roots"))
+    return placed.join(main.filter("roots > 1"), "value").select("value", "class", "root", "main")
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, class, n_shingles, component_id) for every row of ``docs``.
 
@@ -126,24 +137,32 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     # Values that no other class has are the rarest: they use up places first.
     places = F.col("size") - least + 1 - (F.col("size") - F.size("shared"))
     lists = entries.join(common, "value").groupBy("class", "size").agg(F.array_sort(F.collect_list(F.struct("held", "value"))).alias("shared"))
-    lists = stored(lists.filter(places > 0).select("class", F.explode(F.slice("shared", 1, places.cast("int"))).alias("e")).select("class", F.col("e.value").alias("value")), "lists")
-
-    leaders = lists.groupBy("value").agg(F.min("class").alias("b"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
-    tried = stored(lists.join(leaders, "value").filter("class <> b").select(F.col("class").alias("a"), "b").distinct(), "tried")
+    # The text that a group was copied from shares more with the others than any copy does, so it leads best.
+    central = F.aggregate("shared", F.lit(0).cast("long"), lambda n, e: n + e["held"])
+    lists = lists.filter(places > 0).select("class", central.alias("central"), F.explode(F.slice("shared", 1, places.cast("int"))).alias("e"))
+    lists = stored(lists.select("class", "central", F.col("e.value").alias("value")), "lists")
+
+    leaders = lists.groupBy("value").agg(F.max(F.struct("central", "class")).alias("most"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    tried = lists.join(leaders.select("value", F.col("most.class").alias("leader")), "value").filter("class <> leader")
+    tried = stored(tried.select(F.greatest("class", "leader").alias("a"), F.least("class", "leader").alias("b")).distinct(), "tried")
     links = _linked(tried, classes, docs, doc_id, text)
 
     roots = components(links)
-    placed = lists.join(roots.withColumnRenamed("node", "class"), "class", "left").select("value", "class", F.coalesce("root", "class").alias("root"))
-    per_root = placed.groupBy("value", "root").agg(F.count(F.lit(1)).alias("n"))
-    main = per_root.groupBy("value").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count(F.lit(1)).alias("roots")).filter("roots > 1")
-    open_lists = placed.join(main, "value").select("value", "class", "root", "main")
+    joined = lambda more: components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
+    for turn in range(TURNS):
+        open_lists = _open_lists(lists, roots)
+        speaker = open_lists.filter("root = main").groupBy("value").agg(F.min_by("class", F.xxhash64("value", "class", F.lit(turn))).alias("x"))
+        asked = open_lists.filter("root <> main").join(speaker, "value").select(F.greatest("class", "x").alias("a"), F.least("class", "x").alias("b"))
+        asked = stored(asked.distinct().join(tried, ["a", "b"], "left_anti"), "tried")
+        tried = tried.unionByName(asked)
+        roots = joined(_linked(asked, classes, docs, doc_id, text))
+    open_lists = _open_lists(lists, roots)
     fewer = open_lists.filter("root <> main").select("value", F.col("class").alias("x"), F.col("root").alias("rx"))
     rest = fewer.join(open_lists.select("value", F.col("class").alias("y"), F.col("root").alias("ry"), "main"), "value").filter("rx <> ry and (ry = main or x < y)")
     rest = rest.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
     more = _linked(rest, classes, docs, doc_id, text)
 
-    final = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
-    named = classes.select("class", "doc").join(final.withColumnRenamed("node", "class"), "class", "left").select("class", F.coalesce("root", "class").alias("root"), "doc")
+    named = classes.select("class", "doc").join(joined(more).withColumnRenamed("node", "class"), "class", "left").select("class", F.coalesce("root", "class").alias("root"), "doc")
     smallest = named.groupBy("root").agg(F.min("doc").alias("component_id"))
     component = named.join(smallest, "root").select("class", "component_id")
     return rows.join(component, "class", "left").select(F.col("doc").alias("doc_id"), "class", "n_shingles", F.coalesce("component_id", "doc").alias("component_id"))
