@@ -35,7 +35,7 @@ K = 64
 #: Of the 64 smallest values of a union, on average 48 are in both sets of a linked pair; fewer than 29 have a chance of about 1 in 10 million.
 SHARED = 29
 #: Times that the rest of a list is compared with one more member of its largest component, another one in every list.
-TURNS = 2
+TURNS = 1
 #: Most class ids (16 bytes each) that are sent to every task.
 BROADCAST_ROWS = 2_000_000
 _CLASS = "doc long, class binary, n_shingles long, sketch array<long>"
