@@ -11,9 +11,12 @@ the k smallest hashes of its set:
    such as a licence text, rarely brings two of them together.
 3. In each list all classes are compared with one leader first.  Large groups
    of copies become one component that way, at one pair per member and list;
-   members far from the leader are then tried with others.  Only pairs
-   that are in the same list but still in different components are compared
-   afterwards.
+   members far from the leader are then tried with others.
+   Of the lists that still hold several components, a class leaves when too
+   many of its shingles occur in no other class there for it to be linked with
+   any of them; edited copies that have drifted too far from all others go this
+   way, without a comparison.  Only the pairs that remain, in the same list but
+   in different components, are compared afterwards.
 4. A pair is estimated on the union of both sketches, and if that does not rule
    it out, its full sets are compared.
 """
@@ -120,6 +123,25 @@ def _open_lists(lists: DataFrame, roots: DataFrame) -> DataFrame:
     return placed.join(main.filter("roots > 1"), "value").select("value", "class", "root", "main")
 
 
+def _shareable(open_lists: DataFrame, classes: DataFrame, docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """(class, n, s): size of the set of every class in the lists, and how many of its shingles another class in any of them has."""
+    among = classes.join(open_lists.select("class").distinct(), "class", "left_semi").select("class", "doc", "n_shingles")
+    among = stored(among, "open")
+
+    def spread(batches):
+        for batch in batches:
+            for part in range(0, len(batch), 256):
+                few = batch.slice(part, 256)
+                sets = [np.frombuffer(v.as_buffer(), np.int64) for v in few.column(1)]
+                owner = np.repeat(np.arange(len(sets)), [len(v) for v in sets])
+                yield pa.RecordBatch.from_arrays([few.column(0).take(pa.array(owner)), pa.array(np.concatenate(sets))], ["class", "shingle"])
+
+    shingles = _full_sets(docs, doc_id, text, among).mapInArrow(spread, "class binary, shingle long")
+    own = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("held"), F.min("class").alias("class")).filter("held = 1")
+    own = own.groupBy("class").agg(F.count(F.lit(1)).alias("own"))
+    return among.join(own, "class", "left").select("class", F.col("n_shingles").alias("n"), (F.col("n_shingles") - F.coalesce("own", F.lit(0))).alias("s"))
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, class, n_shingles, component_id) for every row of ``docs``.
 
@@ -156,9 +178,16 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         asked = stored(asked.distinct().join(tried, ["a", "b"], "left_anti"), "tried")
         tried = tried.unionByName(asked)
         roots = joined(_linked(asked, classes, docs, doc_id, text))
-    open_lists = _open_lists(lists, roots)
-    fewer = open_lists.filter("root <> main").select("value", F.col("class").alias("x"), F.col("root").alias("rx"))
-    rest = fewer.join(open_lists.select("value", F.col("class").alias("y"), F.col("root").alias("ry"), "main"), "value").filter("rx <> ry and (ry = main or x < y)")
+    open_lists = stored(_open_lists(lists, roots), "open")
+    sizes = stored(_shareable(open_lists, classes, docs, doc_id, text), "sizes")
+    # Sets of n and m shingles are linked if they share 3 / 7 of n + m or more.
+    sized = open_lists.select("value", "class").join(sizes, "class")
+    smallest = sized.groupBy("value").agg(F.min("n").alias("least"))
+    able = sized.join(smallest, "value").filter("3 * (n + least) <= 7 * s").select("value", "class")
+    able = stored(_open_lists(able, roots).join(sizes, "class"), "open")
+    fewer = able.filter("root <> main").select("value", F.col("class").alias("x"), F.col("root").alias("rx"), F.col("n").alias("nx"), F.col("s").alias("sx"))
+    others = able.select("value", F.col("class").alias("y"), F.col("root").alias("ry"), "main", F.col("n").alias("ny"), F.col("s").alias("sy"))
+    rest = fewer.join(others, "value").filter("rx <> ry and (ry = main or x < y) and 3 * (nx + ny) <= 7 * least(sx, sy)")
     rest = rest.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
     more = _linked(rest, classes, docs, doc_id, text)
 
