@@ -11,7 +11,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from riskloom.llm import cells, language_model, leaks, near_duplicates, repeated_passages, token_files, vector_search
+from riskloom.llm import cells, components, language_model, leaks, near_duplicates, repeated_passages, token_files, vector_search
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ASCII_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -139,3 +139,13 @@ def test_search_equals_all_products(spark, monkeypatch):
         want |= {(q, k, i, -s) for k, (s, i) in enumerate(best, 1)}
     assert {tuple(r) for r in found} == want and len(found) == len(want)
     assert vector_search.top_k(vectors.filter("false"), vectors, 7).count() == 0 == vector_search.top_k(vectors, vectors.filter("false"), 7).count()
+
+
+def test_components_of_graphs_that_need_several_tasks(spark, monkeypatch):
+    edges = [(i, i + 1) for i in range(1, 40)] + [(50, 60), (60, 55), (70, 70), (55, 50), (50, 60)]
+    want = {i: 1 for i in range(2, 41)} | {55: 50, 60: 50}
+    for limit in (1_000_000, 7):
+        monkeypatch.setattr(components, "PART_EDGES", limit)
+        found = components.components(spark.createDataFrame(edges, "a long, b long"))
+        assert sorted(found.collect()) == sorted(want.items())
+    assert components.components(spark.createDataFrame([], "a long, b long")).count() == 0
