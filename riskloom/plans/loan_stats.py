@@ -351,7 +351,7 @@ def outlier_flag_columns(df: DataFrame, cols: list[str]) -> DataFrame:
         q1, q3 = F.col(f"q1_{c}"), F.col(f"q3_{c}")
         iqr = q3 - q1
         flags[f"{c}_iqr"] = F.coalesce((x < q1 - 1.5 * iqr) | (x > q3 + 1.5 * iqr), F.lit(False))
-        flags[f"{c}_z"] = F.coalesce(F.abs(x - F.col(f"m_{c}")) / F.col(f"s_{c}") > 3, F.lit(False))
+        flags[f"{c}_z"] = F.coalesce(F.abs(x - F.col(f"m_{c}")) > 3 * F.col(f"s_{c}"), F.lit(False))
         m = F.col(f"mad_{c}")
         flags[f"{c}_mad"] = F.coalesce(F.when(m != 0, F.abs(0.6745 * (x - F.col(f"med_{c}")) / m) > 3.5), F.lit(False))
     return out.withColumns(flags)

@@ -58,14 +58,17 @@ def local_session(cpus: int = 8, shuffle_partitions: int = 8, app: str = "risklo
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in spark.checkpoint.dir, registered for ``checkpoint()``.
 
-    When the setting is unset (a local test session), a fresh folder under the
-    system temporary directory is created and registered.
+    When the setting is unset, a local session gets a fresh folder under the
+    system temporary directory.  On a cluster that folder would be out of the
+    other machines' sight, so there the setting is required.
     """
     registered = spark.sparkContext.getCheckpointDir()
     if registered:
         return registered
     found = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
     if not found:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         found = tempfile.mkdtemp(prefix="riskloom-ckpt-")
         spark.conf.set("spark.checkpoint.dir", found)
     spark.sparkContext.setCheckpointDir(found)

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.session import checkpoint_dir
+from riskloom.session import checkpoint_dir, configure
 
 RECORD_FIELDS = ["payment_id", "due_month", "received_at", "amount", "status"]
 
@@ -99,6 +99,7 @@ def keyed_merge(key: list[str], order: list[str], count_col: str):
 def run_keyed_upsert(spark: SparkSession, source: str, job: str, key: list[str], order: list[str],
                      prepare=None) -> str:
     """Stream the feed into a table keyed by ``key``; returns the table folder once the feed is drained."""
+    configure(spark)
     work = _work_dir(spark, job, source)
     table = f"{work}/table"
     schema = spark.read.parquet(source).schema
