@@ -9,7 +9,10 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.llm import cells, components, language_model, leaks, near_duplicates, repeated_passages, token_files, vector_search
 
@@ -99,6 +102,32 @@ def test_word_scores_and_model_scores(docs, rows, no_docs):
     assert language_model.score_texts(no_docs).count() == 0
 
 
+def test_context_counts_cover_every_training_document(spark, docs, rows, monkeypatch):
+    monkeypatch.setattr(cells, "CELL_BYTES", 20_000)
+    dealt, buckets = cells.dealt(docs, "doc_id", "text")
+    dealt = dealt.withColumn("teaches", ~language_model.held_out(cells.restored())).withColumn("weighs", F.lit(False))
+    tree = language_model._fitted_tree(dealt)
+    trained = [(t or "").encode() + b"\xff" for i, t in rows if zlib.crc32(str("" if i is None else i).encode()) % 7 != 2]
+    uses = Counter((k, (b"\xff" * 6 + t)[at + 6 - k : at + 6], t[at]) for t in trained for at in range(len(t)) for k in language_model.ORDERS)
+    of_context = defaultdict(Counter)
+    for (_, context, byte), n in uses.items():
+        of_context[context][byte] += n
+    answers = language_model.context_counts(dealt, tree, buckets).filter("not weighs").toArrow()
+    assert buckets > 1 and len(set(answers["cell"].to_pylist())) > 1
+    for cell in dealt.toArrow().group_by("cell").aggregate([])["cell"].to_pylist():
+        texts = dealt.filter(F.col("cell") == cell).toArrow()["text"].combine_chunks()
+        asked = language_model.Contexts(tree, texts)
+        paths = language_model._paths(answers.filter(pc.equal(answers["cell"], cell)))
+        start = language_model._starts(tree, asked.pairs)
+        byte_of = np.argsort(tree.leaf)
+        for gram, pairs in zip(asked.grams.tolist(), asked.pair.T):
+            *context, byte = [int(byte_of[gram >> 8 * k & 255]) for k in range(6, -1, -1)]
+            for k, pair in zip(language_model.ORDERS, pairs):
+                own = of_context[bytes(context[6 - k :])]
+                found = paths[start[pair] : start[pair + 1]]
+                assert found[-1] == own[byte] and found.sum() == own.total()
+
+
 def test_token_files_round_trip(spark, docs, rows, tmp_path):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
