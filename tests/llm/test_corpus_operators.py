@@ -128,6 +128,20 @@ def test_context_counts_cover_every_training_document(spark, docs, rows, monkeyp
                 assert found[-1] == own[byte] and found.sum() == own.total()
 
 
+def test_the_longest_context_decides():
+    # Made-up text: only the letter six bytes back tells what follows "-----".
+    texts = pa.array(["a-----b c-----d " * 40] * 30)
+    tree = language_model.code_tree(np.bincount(np.frombuffer("".join(texts.to_pylist()).encode(), np.uint8), minlength=256))
+    trained = language_model.Contexts(tree, texts)
+    counts = language_model.path_counts(tree, trained.pairs, trained.uses())
+    model = language_model.Mixer.untaught(tree)
+    model = model.taught(model.learn(trained, counts))
+    both = language_model.Contexts(tree, pa.concat_arrays([texts, pa.array(["a-----b c-----b "])]))
+    uses = both.uses(np.arange(31) < 30)
+    right, wrong = model.log10(both, language_model.path_counts(tree, both.pairs, uses))[[0, -1]]
+    assert right / 40 > wrong + 1
+
+
 def test_token_files_round_trip(spark, docs, rows, tmp_path):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
