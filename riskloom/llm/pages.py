@@ -1,11 +1,12 @@
 """Main text of web pages by line-block distribution.
 
-Markup is stripped so that every block of a page is one line.  Text inside
-menus, forms, adverts and other page furniture, and text of links, counts as
-no length.  Lengths are summed over a sliding window of lines: the article is
+Markup is stripped so that every block of a page is one line.  Menus, forms,
+adverts and other page furniture are left out, and text of links counts as no
+length.  Lengths are summed over a sliding window of lines: the article is
 where the sums surge from nothing and stay up until they dive to nothing
-again.  Of several such stretches the one with most text is kept, so short
-paragraphs inside it survive and isolated lines elsewhere do not.
+again.  Stretches inside one article or main element belong together.  Of
+several stretches the one with most text is kept whole, so short paragraphs and
+linked lines inside it survive and isolated lines elsewhere do not.
 """
 
 from __future__ import annotations
@@ -41,21 +42,24 @@ _MARKED = re.compile(
     r"menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widgets?)(?![a-z])", re.I)
 
 
-def _lines(page: str) -> list[tuple[str, int]]:
-    """The page's blocks in order, each with the length that speaks for an article (0 for furniture)."""
-    lines: list[tuple[str, int]] = []
+def _lines(page: str) -> list[tuple[str, int, int]]:
+    """The page's blocks in order, without furniture: (text, its length without links, the element it belongs to).
+
+    Articles have positive numbers, main elements negative ones; 0 is outside both.
+    """
+    lines: list[tuple[str, int, int]] = []
     parts: list[str] = []
     linked = 0
     link = False
-    opened: list[tuple[str, bool]] = []
-    outside = 0
+    opened: list[tuple[str, bool, int]] = []
+    outside = owner = owners = 0
 
     def end_line() -> None:
         nonlocal linked
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
-            if text:
-                lines.append((text, 0 if outside else max(0, len(text) - linked)))
+            if text and not outside:
+                lines.append((text, max(0, len(text) - linked), owner))
             parts.clear()
         linked = 0
 
@@ -80,11 +84,15 @@ def _lines(page: str) -> list[tuple[str, int]]:
         if not closing:
             # A header inside an article holds the article's own title.
             furniture = name in _FURNITURE or name == "header" and not any(x[0] in ("article", "main") for x in opened) or bool(_MARKED.search(tag[3]))
-            opened.append((name, furniture))
+            opened.append((name, furniture, owner))
             outside += furniture
+            # Articles inside an article are part of it.
+            if name in ("article", "main") and owner <= 0:
+                owners += 1
+                owner = owners if name == "article" else -owners
         elif any(x[0] == name for x in opened):
             while True:
-                last, furniture = opened.pop()
+                last, furniture, owner = opened.pop()
                 outside -= furniture
                 if last == name:
                     break
@@ -93,21 +101,40 @@ def _lines(page: str) -> list[tuple[str, int]]:
     return lines
 
 
+def _stretches(sizes: list[int], window: int) -> list[tuple[int, int]]:
+    """Ranges of lines from a surge of the sliding sums to the last line with text before they dive."""
+    found: list[tuple[int, int]] = []
+    for i, size in enumerate(sizes):
+        if size:
+            if found and i - found[-1][1] < window:
+                found[-1] = found[-1][0], i + 1
+            else:
+                found.append((i, i + 1))
+    return found
+
+
 def main_text(page: str, window: int = WINDOW) -> str:
     """Blocks of the page's article, joined by an empty line; an empty string if there is none."""
     lines = _lines(_HIDDEN.sub(" ", page + _LAST))
-    sizes = [size for _, size in lines]
-    best, most, start, total = (0, 0), 0, None, 0
-    for i in range(len(lines) + window):
-        if sum(sizes[max(0, i - window + 1) : i + 1]):
-            if start is None:  # surge
-                start, total = i, 0
-            total += sizes[i] if i < len(sizes) else 0
-        elif start is not None:  # dive
-            if total > most:
-                best, most = (start, i), total
-            start = None
-    return "\n\n".join(text for text, size in lines[slice(*best)] if size)
+    found = _stretches([size for _, size, _ in lines], window)
+    ends = {lines[i][2]: b for a, b in found for i in range(a, b) if lines[i][1] and lines[i][2]}
+    joined: list[tuple[int, int]] = []
+    reach = 0
+    for a, b in found:
+        if a < reach:
+            joined[-1] = joined[-1][0], b
+        else:
+            joined.append((a, b))
+        reach = max([reach, *(ends.get(lines[i][2], 0) for i in range(a, b))])
+    if not joined:
+        return ""
+    a, b = max(joined, key=lambda x: sum(size for _, size, _ in lines[slice(*x)]))
+    # Linked lines at either end of an article, such as its heading, are part of it.
+    while a and lines[a - 1][2] == lines[a][2] > 0:
+        a -= 1
+    while b < len(lines) and lines[b][2] == lines[b - 1][2] > 0:
+        b += 1
+    return "\n\n".join(text for text, _, _ in lines[a:b])
 
 
 def with_main_text(pages: DataFrame, source: str = "html") -> DataFrame:
