@@ -36,10 +36,18 @@ _INLINE = frozenset(
 #: Elements that can hold a whole part of a page, and so have to be followed from start to end tag.
 _CONTAINERS = frozenset("article aside blockquote details dialog div dl fieldset footer form header main menu nav ol section table ul".split())
 _FURNITURE = frozenset("aside dialog footer form menu nav".split())
-#: Words in class, id or role that mark furniture built from plain elements.
-_MARKED = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|masthead|"
-    r"menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widgets?)(?![a-z])", re.I)
+_ATTRIBUTE = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+#: Names in class, id or role that mark furniture built from plain elements.
+_NAMES = (r"(?:ads?|advert[^\W_]*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|"
+          r"pagination|popup|promo[^\W_]*|related|replies|search|share|sharing|sidebar|social|sponsor[^\W_]*|subscribe|toolbar|widgets?)")
+#: Words that may stand beside such a name; any other word, as in has-sidebar or related-work, gives it another meaning.
+_BESIDE = r"(?:site|page|main|top|bottom|list|area|box|bar|block|container|wrapper|links|buttons|posts|articles|form)"
+_MARK = re.compile(rf"(?:{_BESIDE}[-_])*{_NAMES}(?:[-_](?:{_NAMES}|{_BESIDE}))*", re.I)
+
+
+def _marked(attributes: str) -> bool:
+    """True if a whole class, id or role names furniture."""
+    return any(_MARK.fullmatch(name) for found in _ATTRIBUTE.findall(attributes) for name in "".join(found).split())
 
 
 def _lines(page: str) -> list[tuple[str, int, int]]:
@@ -47,19 +55,24 @@ def _lines(page: str) -> list[tuple[str, int, int]]:
 
     Articles have positive numbers, main elements negative ones; 0 is outside both.
     """
-    lines: list[tuple[str, int, int]] = []
+    lines: list[tuple[str, int, int, int]] = []
     parts: list[str] = []
     linked = 0
     link = False
-    opened: list[tuple[str, bool, int]] = []
-    outside = owner = owners = 0
+    # Furniture elements in order of their start: whether they count as such, and the one around them.
+    counts, around = [False], [0]
+    opened: list[tuple[str, int, int]] = []
+    inside = owner = owners = 0
+    begun: set[str] = set()
+    # Elements that are furniture by definition.
+    fixed: set[int] = set()
 
     def end_line() -> None:
         nonlocal linked
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
-            if text and not outside:
-                lines.append((text, max(0, len(text) - linked), owner))
+            if text:
+                lines.append((text, max(0, len(text) - linked), owner, inside))
             parts.clear()
         linked = 0
 
@@ -82,23 +95,40 @@ def _lines(page: str) -> list[tuple[str, int, int]]:
         if name not in _CONTAINERS:
             continue
         if not closing:
-            # A header inside an article holds the article's own title.
-            furniture = name in _FURNITURE or name == "header" and not any(x[0] in ("article", "main") for x in opened) or bool(_MARKED.search(tag[3]))
-            opened.append((name, furniture, owner))
-            outside += furniture
+            opened.append((name, inside, owner))
+            content = name in ("article", "main")
+            if content and name not in begun:
+                # What holds the page's article is layout, whatever its name; later articles in furniture are comments or other pages.
+                holders = []
+                k = inside
+                while k:
+                    holders.append(k)
+                    k = around[k]
+                if fixed.isdisjoint(holders):
+                    begun.add(name)
+                    for k in holders:
+                        counts[k] = False
+            # A header inside an article holds the article's own title; an article inside another can be a comment.
+            if name in _FURNITURE or name == "header" and not owner or (not content or name == "article" and owner > 0) and _marked(tag[3]):
+                if name in _FURNITURE and name != "form":
+                    fixed.add(len(counts))
+                counts.append(True)
+                around.append(inside)
+                inside = len(counts) - 1
             # Articles inside an article are part of it.
-            if name in ("article", "main") and owner <= 0:
+            if content and owner <= 0:
                 owners += 1
                 owner = owners if name == "article" else -owners
         elif any(x[0] == name for x in opened):
             while True:
-                last, furniture, owner = opened.pop()
-                outside -= furniture
+                last, inside, owner = opened.pop()
                 if last == name:
                     break
     parts.append(page[at:])
     end_line()
-    return lines
+    for k in range(1, len(counts)):
+        counts[k] = counts[k] or counts[around[k]]
+    return [(text, size, owner) for text, size, owner, k in lines if not counts[k]]
 
 
 def _stretches(sizes: list[int], window: int) -> list[tuple[int, int]]:
