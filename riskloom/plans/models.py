@@ -218,7 +218,7 @@ def _cv_auc(d: DataFrame, estimator, k: int = 5) -> float:
     return sum(aucs) / len(aucs)
 
 
-def search_candidates(n_random: int) -> list[tuple[str, float, float]]:
+def search_candidates(n_random: int = 50) -> list[tuple[str, float, float]]:
     """(search, regParam, elasticNetParam): a 2 x 2 grid plus repeatable random draws.
 
     Random draws are log-uniform in [1e-5, 1e-1] for the penalty and uniform
@@ -234,15 +234,14 @@ def search_candidates(n_random: int) -> list[tuple[str, float, float]]:
     return grid + rand
 
 
-def hyperparameter_search(spark: SparkSession, base: str, n_random: int = 4, k: int = 5,
-                          parallelism: int = 4, search_tol: float = 1e-4) -> DataFrame:
+def hyperparameter_search(spark: SparkSession, base: str, n_random: int = 50, k: int = 5,
+                          parallelism: int = 4) -> DataFrame:
     """Grid and random search of logistic settings by five-fold AUC on training loans; the best is refit.
 
     Preparation (median imputation and scaling) is fitted once per fold on
     that fold's training part; the candidates then train on the prepared,
     cached fold concurrently, as CrossValidator's ``parallelism`` does.
-    Search fits stop at a looser tolerance; the refit of the winner on all
-    training loans uses the default one and is scored on the test loans.
+    The winner is refit on all training loans and scored on the test loans.
     """
     from concurrent.futures import ThreadPoolExecutor
 
@@ -257,7 +256,7 @@ def hyperparameter_search(spark: SparkSession, base: str, n_random: int = 4, k:
         held = prep.transform(d.filter(F.col("fold") == f)).select("features", "target").cache()
 
         def one(c, fit_rows=fit_rows, held=held):
-            est = logistic(reg=c[1]).setElasticNetParam(c[2]).setTol(search_tol)
+            est = logistic(reg=c[1]).setElasticNetParam(c[2])
             return c, auc_of(positive_probability(est.fit(fit_rows).transform(held)))
 
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
@@ -278,8 +277,8 @@ def hyperparameter_search(spark: SparkSession, base: str, n_random: int = 4, k:
 # ---------------------------------------------------------------- ensembles and selection
 
 
-BASE_MODELS = {"logistic": lambda: logistic(), "random_forest": lambda: forest(30, 8),
-               "boosted_trees": lambda: boosted(40, 4)}
+BASE_MODELS = {"logistic": lambda: logistic(), "random_forest": lambda: forest(),
+               "boosted_trees": lambda: boosted()}
 ENSEMBLE_WEIGHTS = {"logistic": 0.25, "random_forest": 0.30, "boosted_trees": 0.25}
 
 
@@ -393,8 +392,8 @@ def feature_importance(spark: SparkSession, base: str) -> DataFrame:
     """Per-feature importance from the logistic (|coefficient|), forest and boosted models, ranked per model."""
     train, test = _split(spark, base)
     rows = []
-    for name, est in (("logistic", logistic()), ("random_forest", forest(30, 8)), ("boosted_trees", boosted(40, 4))):
-        model = Pipeline(stages=[*prep_stages(), est]).fit(train).stages[-1]
+    for name, make in BASE_MODELS.items():
+        model = Pipeline(stages=[*prep_stages(), make()]).fit(train).stages[-1]
         vals = [abs(v) for v in model.coefficients.toArray()] if name == "logistic" else \
             model.featureImportances.toArray().tolist()
         rows += [(name, f, float(v)) for f, v in zip(FEATURES, vals)]
@@ -452,7 +451,7 @@ def model_leaderboard(spark: SparkSession, base: str) -> DataFrame:
         sharpe = 0.0 if not st["sd"] or st["sd"] < 1e-6 else (st["m"] - 0.03) / st["sd"]
         spread = s.agg(F.stddev_pop("p")).first()[0] or 0.0
         auc, f1 = auc_of(s), _f1(s, "p")
-        cv_auc = _cv_auc(cv.drop("w"), make(), 3)
+        cv_auc = _cv_auc(cv.drop("w"), make())
         score = 0.3 * auc + 0.3 * sharpe + 0.2 * cv_auc + 0.1 * (1 - spread) + 0.1 * f1
         rows.append((name, auc, sharpe, cv_auc, spread, f1, score))
     scores.unpersist()
