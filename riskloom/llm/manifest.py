@@ -101,13 +101,13 @@ def with_proofs(leaves: DataFrame, group: str, order: str, digest: str, width: i
     # Group names that sort like the groups do, with null as the empty name.
     named = leaves.select(F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit("")).alias("tree"), F.struct(*own).alias("row"),
                           F.col(order).alias("rank"), F.col(digest).alias("digest"))
-    nodes = stored(numbered(stored(named, "leaves"), "tree", ["rank", "digest"]), "leaves")
+    nodes = stored(numbered(stored(named, "leaves"), "tree", ["rank", "digest"]).drop("leader"), "leaves")
     levels = _levels(nodes, width)
     finished = [t.filter("members = 1").select("tree", "digest") for t in (nodes, *levels)]
     subroots = finished[0]
     for more in finished[1:]:
         subroots = subroots.unionByName(more)
-    tops = stored(numbered(subroots.select(F.lit("").alias("tree"), F.col("tree").alias("name"), "digest"), "tree", ["name"]), "subroots")
+    tops = stored(numbered(subroots.select(F.lit("").alias("tree"), F.col("tree").alias("name"), "digest"), "tree", ["name"]).drop("leader"), "subroots")
     upper = _levels(tops, width)
     root = (upper[-1] if upper else tops).select("tree", F.col("digest").alias("root"), F.expr("cast(array() AS array<struct<before: string, after: string>>)").alias("steps"))
     ends = stored(_paths(tops, upper, root, width).select(F.col("name").alias("tree"), F.col("digest").alias("subroot"), "root", "steps"), "subroots")
