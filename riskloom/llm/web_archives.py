@@ -24,6 +24,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.columns import stored
 from riskloom.llm.positions import numbered
 from riskloom.session import checkpoint_dir
 from riskloom.sources.tables import read_table
@@ -56,6 +57,7 @@ def warc_records(pages: DataFrame, page_id: str = "page_id", url: str = "url", h
     rows = rows.withColumn("digest", F.sha2("payload", 256)).withColumn("size", F.octet_length("payload"))
     copies = numbered(rows.filter(F.col("size") >= LEAST_SHARED).select("id", "digest"), "digest", ["id"])
     copies = copies.filter(~F.col("id").eqNullSafe(F.col("leader"))).select(F.col("id").alias("copy"), F.col("digest").alias("same"), F.col("leader").alias("first")).distinct()
+    copies = stored(copies, "copies")  # Spark then knows its size, and moves no page where it is small.
     rows = rows.join(copies, F.col("id").eqNullSafe(F.col("copy")) & (F.col("digest") == F.col("same")), "left")
     again = F.col("first").isNotNull()
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
@@ -72,10 +74,10 @@ def warc_records(pages: DataFrame, page_id: str = "page_id", url: str = "url", h
         F.lit("\r\n"), F.col("block")).alias("record"))
 
 
-def write_streams(records: DataFrame, path: str, text_bytes: int) -> None:
-    """Writes records as archives that are compressed as a whole; ``text_bytes`` is about the size of all of them."""
-    files = text_bytes // ARCHIVE_BYTES + 1
-    records.repartition(files).write.option("compression", "gzip").option("lineSep", "\r\n\r\n").text(path)
+def write_streams(records: DataFrame, path: str, mean_bytes: int) -> None:
+    """Writes records, of ``mean_bytes`` each on average, as archives that are compressed as a whole."""
+    most = max(1, ARCHIVE_BYTES // max(1, mean_bytes))
+    records.write.option("maxRecordsPerFile", most).option("compression", "gzip").option("lineSep", "\r\n\r\n").text(path)
 
 
 def _inflated(content: bytes) -> Iterator[bytes]:
@@ -195,7 +197,7 @@ def archived_pages(spark: SparkSession, sf_dir: str, out: str | None = None) ->
     """Archives all web pages (in ``out``, by default a new folder of the shared checkpoint folder) and lists what the archives hold."""
     pages = read_table(spark, sf_dir, "pages")
     path = out or f"{checkpoint_dir(spark).rstrip('/')}/archives/{uuid.uuid4().hex}"
-    size = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0
-    write_streams(warc_records(pages), f"{path}/streams", size)
+    size = pages.agg(F.avg(F.octet_length("html"))).first()[0] or 0
+    write_streams(warc_records(pages), f"{path}/streams", int(size))
     normalise(spark, f"{path}/streams", path)
     return read_archives(spark, path, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
