@@ -39,7 +39,8 @@ def arrival_date(year: Column, month_name: Column, day: Column) -> Column:
     return F.when(valid, F.make_date(year.cast("int"), m, day.cast("int")))
 
 
-def _arrival() -> Column:
+def arrival() -> Column:
+    """Arrival date of a raw booking; null if it is not a real date."""
     return arrival_date(F.col("arrival_date_year"), F.col("arrival_date_month"), F.col("arrival_date_day_of_month"))
 
 
@@ -59,7 +60,7 @@ def hotel_bookings_prepare(spark: SparkSession, base: str) -> DataFrame:
     kept = bookings(spark, base).filter(guests() > 0)
     top = top_values(kept, "country", 20).select(F.col("value").alias("country"), F.lit(True).alias("_top"))
     d = kept.join(top, "country", "left")
-    arr = _arrival()
+    arr = arrival()
     return d.select(
         "booking_id", "hotel", "is_canceled", "lead_time", arr.alias("arrival_date"),
         (F.col("stays_in_weekend_nights") + F.col("stays_in_week_nights")).alias("total_nights"),
@@ -91,7 +92,7 @@ def write_prepared_bookings(spark: SparkSession, base: str, path: str) -> dict[s
 
 def hotel_monthly_report(spark: SparkSession, base: str) -> DataFrame:
     """Bookings, cancellations and cancellation rate per arrival month, empty months included."""
-    d = bookings(spark, base).select(_arrival().alias("a"), "is_canceled").filter(F.col("a").isNotNull())
+    d = bookings(spark, base).select(arrival().alias("a"), "is_canceled").filter(F.col("a").isNotNull())
     monthly = d.groupBy(F.last_day("a").alias("month_end")).agg(
         F.count(F.lit(1)).alias("bookings"), F.count_if(F.col("is_canceled") == 1).alias("cancellations"))
     span = monthly.agg(F.min("month_end").alias("lo"), F.max("month_end").alias("hi"))

@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 from riskloom.functions.aggs import attach_row
 from riskloom.functions.exprs import first_digit_run, hash_uniform, percent_number
 from riskloom.operators import evaluation
+from riskloom.operators.boosting import Booster
 from riskloom.plans.loan_prep import ID_KEY, grade_number, loan_rows, standard_target
-from riskloom.session import checkpoint_dir
+from riskloom.session import checkpoint_dir, output_dir
 from riskloom.sources.tables import nan_as_null, read_table
 
 FEATURES = ["loan_amnt", "int_rate", "term_months", "log_annual_inc", "dti", "fico_range_low", "grade_code"]
@@ -37,9 +38,13 @@ SEED = 42
 
 def labelled_loans(spark: SparkSession, base: str) -> DataFrame:
     """Loans with a standard target, approval-time model inputs and the train/test flag."""
-    cols = ["loan_status", "loan_amnt", "int_rate", "term", "annual_inc", "dti", "fico_range_low", "grade"]
-    d = loan_rows(read_table(spark, base, "loan_book"), cols).withColumn("target", standard_target())
-    d = d.filter(F.col("target").isNotNull())
+    return model_inputs(spark, base).filter(F.col("target").isNotNull()).drop("issue_year")
+
+
+def model_inputs(spark: SparkSession, base: str) -> DataFrame:
+    """All loans with their model inputs, the train/test flag, the year of issue and the standard target, if any."""
+    cols = ["loan_status", "loan_amnt", "int_rate", "term", "annual_inc", "dti", "fico_range_low", "grade", "issue_d"]
+    d = loan_rows(read_table(spark, base, "loan_book"), cols, content=True).withColumn("target", standard_target())
     inc = nan_as_null(F.col("annual_inc"))
     return d.select(
         "loan_id", ID_KEY, F.col("target").cast("int").alias("target"),
@@ -51,6 +56,7 @@ def labelled_loans(spark: SparkSession, base: str) -> DataFrame:
         grade_number("grade").cast("double").alias("grade_code"),
         (hash_uniform(ID_KEY, "split") >= 0.8).alias("is_test"),
         hash_uniform(ID_KEY, "fold").alias("u_fold"),
+        F.regexp_extract("issue_d", r"(\d{4})\s*$", 1).try_cast("int").alias("issue_year"),
     )
 
 
@@ -156,10 +162,34 @@ def train_random_forest(spark: SparkSession, base: str) -> DataFrame:
 
 
 def train_boosted_classifier(spark: SparkSession, base: str) -> DataFrame:
-    """Gradient-boosted trees (100 trees, depth 6, rate 0.1) scored on test loans."""
+    """Gradient-boosted trees (100 trees, depth 6, rate 0.1) scored on test loans.
+
+    Leaves are large and shrunk, since single loans say little; missing values
+    are a branch of their own.
+    """
     train, test = _split(spark, base)
-    _, scored = fit_score(train, test, boosted())
-    return scored.select("loan_id", "target", "p")
+    model = Booster(trees=100, rate=0.1, depth=6, leaves=64, least_rows=100, ridge=100.0).fit(train, FEATURES, "target")
+    return model.transform(test, "p").select("loan_id", "target", "p")
+
+
+def score_delta(spark: SparkSession, base: str, save_to: str | None = None) -> DataFrame:
+    """Change in default score per loan between a model of loans issued before 2017 and one of all training loans.
+
+    Every loan is scored, also those without a target.  Held-out loans take
+    no part in fitting.  Both versions are saved under ``save_to`` (by default
+    a new folder under the shared checkpoint folder) as ``old`` and ``new``,
+    and the scores come from the saved ones.
+    """
+    path = save_to or output_dir(spark, "score_delta", base)
+    checkpoint_dir(spark)
+    loans = model_inputs(spark, base).checkpoint()
+    known = loans.filter(F.col("target").isNotNull() & ~F.col("is_test"))
+    scored = loans.withColumn("w", F.lit(1.0))
+    for version, train in (("old", known.filter(F.col("issue_year") < 2017)), ("new", known)):
+        Pipeline(stages=[*prep_stages(), logistic()]).fit(with_balanced_weights(train)).write().save(f"{path}/{version}")
+        told = PipelineModel.load(f"{path}/{version}").transform(scored)
+        scored = positive_probability(told, out=f"p_{version}").select(*scored.columns, f"p_{version}")
+    return scored.select("loan_id", "target", F.col("is_test").alias("held_out"), "p_old", "p_new", (F.col("p_new") - F.col("p_old")).alias("delta"))
 
 
 def replicate_positives(train: DataFrame, label: str = "target") -> DataFrame:

@@ -11,6 +11,7 @@ import hashlib
 import io
 import os
 import tempfile
+import uuid
 import zipfile
 
 from pyspark.sql import SparkSession
@@ -117,6 +118,10 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def output_dir(spark: SparkSession, job: str, base: str) -> str:
-    """Default folder for a job's persisted outputs: under the shared checkpoint folder, per job and input."""
+    """Default folder for a job's persisted outputs: under the shared checkpoint folder, a new one for each run.
+
+    Results are read lazily, so a later run must not write over the folder of
+    an earlier one.
+    """
     tag = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_dir(spark).rstrip('/')}/outputs/{job}/{tag}"
+    return f"{checkpoint_dir(spark).rstrip('/')}/outputs/{job}/{tag}/{uuid.uuid4().hex}"
