@@ -6,19 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def quantile(c: Column | str, q: float, relative_error: float | None = None) -> Column:
-    """Linear-interpolated quantile; exact by default, approximate when ``relative_error`` is given.
-
-    The exact form keeps a count per distinct value in each partial
-    aggregate; for very high-cardinality columns pass ``relative_error``.
-    """
-    col = F.col(c) if isinstance(c, str) else c
-    if relative_error is None:
-        return F.percentile(col, F.lit(q))
-    accuracy = max(1, int(round(1.0 / relative_error)))
-    return F.percentile_approx(col, q, accuracy)
-
-
 def mode_of(value: Column, count: Column) -> Column:
     """Most frequent value from (value, count) rows; ties go to the smallest value."""
     return F.min_by(value, F.struct(-count, value))

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from riskloom.functions.exprs import first_digit_run, hash_uniform, percent_number
 from riskloom.operators import cashflow, portfolio
 from riskloom.operators.portfolio import pop_sd
+from riskloom.operators.selection import exact_quantiles_by
 from riskloom.plans.loan_prep import ID_KEY, grade_number, loan_rows, stand_in_probability
+from riskloom.session import checkpoint_dir
 from riskloom.sources.tables import read_table
 
 
@@ -142,17 +144,16 @@ def portfolio_metrics(spark: SparkSession, base: str, rf: float = 0.03) -> DataF
 
 def distribution_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per grade: moments, percentile and t intervals and a normality test of annualised loan returns."""
-    from riskloom.functions.aggs import quantile
     from riskloom.functions.distributions import normality_p, t_quantile_col
 
-    d = irr_loans(spark, base).filter(F.col("g").isNotNull())
+    checkpoint_dir(spark)
+    d = irr_loans(spark, base).filter(F.col("g").isNotNull()).select("grade", "annual_return").checkpoint()
     x = F.col("annual_return")
     g = d.groupBy("grade").agg(
-        F.count(x).alias("n"), F.avg(x).alias("mean"), quantile(x, 0.5).alias("median"),
-        F.stddev_pop(x).alias("sd"), F.stddev_samp(x).alias("_ss"),
-        quantile(x, 0.05).alias("p05"), quantile(x, 0.95).alias("p95"),
-        quantile(x, 0.025).alias("p025"), quantile(x, 0.975).alias("p975"),
+        F.count(x).alias("n"), F.avg(x).alias("mean"), F.stddev_pop(x).alias("sd"), F.stddev_samp(x).alias("_ss"),
         F.skewness(x).alias("_skew"), F.kurtosis(x).alias("_kurt"))
+    shares = {"median": 0.5, "p05": 0.05, "p95": 0.95, "p025": 0.025, "p975": 0.975}
+    g = g.join(exact_quantiles_by(d, {name: (x, q) for name, q in shares.items()}, ["grade"]), "grade", "left")
     half = t_quantile_col(F.lit(0.975), F.col("n") - 1) * F.col("_ss") / F.sqrt(F.col("n"))
     return g.select(
         "grade", "n", "mean", "median", "sd",

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.aggs import quantile
 from riskloom.functions.exprs import hash_uniform
+from riskloom.operators.selection import exact_quantiles_by
 from riskloom.plans.loan_prep import ID_KEY, loan_rows, standard_target
 from riskloom.sources.tables import nan_as_null, read_table
 from riskloom.functions.aggs import attach_row
@@ -31,9 +31,10 @@ def scaling_params(train: DataFrame, cols: list[str]) -> DataFrame:
     for c in cols:
         x = F.col(c)
         aggs += [F.avg(x).alias(f"{c}_mean"), F.stddev_pop(x).alias(f"{c}_sd"), F.min(x).alias(f"{c}_min"),
-                 F.max(x).alias(f"{c}_max"), quantile(x, 0.5).alias(f"{c}_med"), quantile(x, 0.25).alias(f"{c}_q1"),
-                 quantile(x, 0.75).alias(f"{c}_q3")]
-    return train.agg(*aggs)
+                 F.max(x).alias(f"{c}_max")]
+    shares = {"q1": 0.25, "med": 0.5, "q3": 0.75}
+    return attach_row(train.agg(*aggs), exact_quantiles_by(
+        train, {f"{c}_{name}": (F.col(c), q) for c in cols for name, q in shares.items()}))
 
 
 def _scaled(x: Column, centre: Column, spread: Column) -> Column:

@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from riskloom.functions.aggs import quantile
 from riskloom.functions.distributions import chi2_upper_p, f_upper_p
 from riskloom.functions.exprs import MONTH_NAMES, bin_right_closed, hash_uniform, month_number
 from riskloom.operators.ordering import rank_within
+from riskloom.operators.selection import exact_quantiles_by
 from riskloom.sources.tables import read_table, write_parquet
 from riskloom.functions.aggs import attach_row
 from riskloom.session import output_dir
@@ -153,7 +153,7 @@ def mean_by_bin(spark: SparkSession, base: str) -> DataFrame:
 def histogram(spark: SparkSession, base: str, bins: int = 30, cap_quantile: float = 0.99) -> DataFrame:
     """Equal-width histogram of room rate from its minimum to its 99th percentile (values above capped)."""
     d = bookings(spark, base).filter(F.col("adr").isNotNull()).select("adr")
-    st = d.agg(F.min("adr").alias("lo"), quantile(F.col("adr"), cap_quantile).alias("cap"))
+    st = attach_row(d.agg(F.min("adr").alias("lo")), exact_quantiles_by(d, {"cap": (F.col("adr"), cap_quantile)}))
     x = attach_row(d, st)
     capped = F.least(F.col("adr"), F.col("cap"))
     width = (F.col("cap") - F.col("lo")) / bins

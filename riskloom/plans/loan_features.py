@@ -14,7 +14,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.aggs import mode_of, quantile
+from riskloom.functions.aggs import mode_of
 from riskloom.functions.exprs import (
     bin_right_closed,
     clip,
@@ -22,6 +22,7 @@ from riskloom.functions.exprs import (
     parse_month_year,
     percent_number,
 )
+from riskloom.operators.selection import exact_quantiles_by
 from riskloom.plans.loan_prep import (
     GRADES,
     grade_number,
@@ -220,19 +221,17 @@ def loan_fill_constants(spark: SparkSession, base: str) -> DataFrame:
     return fill_constants(rows, FILL_CONSTANTS).select("loan_id", *FILL_CONSTANTS)
 
 
-def impute(df: DataFrame, numeric: dict[str, Column], text: dict[str, Column],
-           relative_error: float | None = None) -> DataFrame:
+def impute(df: DataFrame, numeric: dict[str, Column], text: dict[str, Column]) -> DataFrame:
     """Fill numeric columns with the median of their present values, text columns with their mode.
 
     ``numeric`` and ``text`` map each output column to its "present value"
     expression (null where missing).  Text modes break ties to the smallest
-    value and fall back to 'Unknown'.  Medians come from one aggregate; each
-    mode from a grouped count, all joined back as one-row broadcasts.
+    value and fall back to 'Unknown'.  All medians are selected together; each
+    mode comes from a grouped count.
     """
     out = df
     if numeric:
-        med = df.agg(*[quantile(e, 0.5, relative_error).alias(f"_med_{c}") for c, e in numeric.items()])
-        out = attach_row(out, med)
+        out = attach_row(out, exact_quantiles_by(df, {f"_med_{c}": (e, 0.5) for c, e in numeric.items()}))
     for c, e in text.items():
         counts = df.select(e.alias("_v")).filter(F.col("_v").isNotNull()).groupBy("_v").count()
         mode = counts.agg(mode_of(F.col("_v"), F.col("count")).alias(f"_mode_{c}"))
@@ -252,8 +251,8 @@ def loan_impute(spark: SparkSession, base: str) -> DataFrame:
     return impute(rows, numeric, text).select("loan_id", *cols)
 
 
-def iqr_fences(c: Column, k: float = 1.5, relative_error: float | None = None) -> tuple[Column, Column]:
-    q1, q3 = quantile(c, 0.25, relative_error), quantile(c, 0.75, relative_error)
+def iqr_fences(q1: Column, q3: Column, k: float = 1.5) -> tuple[Column, Column]:
+    """Lower and upper fence from the quartiles."""
     return q1 - F.lit(k) * (q3 - q1), q3 + F.lit(k) * (q3 - q1)
 
 
@@ -262,36 +261,36 @@ def loan_domain_repair(spark: SparkSession, base: str) -> DataFrame:
     rows = loan_rows(_book(spark, base), ["dti", "revol_util", "annual_inc"], content=True)
     d = rows.select("loan_id", nan_as_null(F.col("dti")).alias("dti"), percent_number("revol_util").alias("revol_util"),
                     nan_as_null(F.col("annual_inc")).alias("annual_inc"))
-    lo, hi = iqr_fences(F.col("annual_inc"))
-    stats = d.agg(quantile(F.when(F.col("dti") < 999, F.col("dti")), 0.5).alias("_dti_med"),
-                  lo.alias("_inc_lo"), hi.alias("_inc_hi"))
-    d = attach_row(d, stats)
+    inc = F.col("annual_inc")
+    d = attach_row(d, exact_quantiles_by(d, {"_dti_med": (F.when(F.col("dti") < 999, F.col("dti")), 0.5),
+                                             "_q1": (inc, 0.25), "_q3": (inc, 0.75)}))
+    lo, hi = iqr_fences(F.col("_q1"), F.col("_q3"))
     return d.select(
         "loan_id",
         F.when(F.col("dti") >= 999, F.col("_dti_med")).otherwise(F.col("dti")).alias("dti"),
         clip("revol_util", 0.0, 100.0).alias("revol_util"),
-        clip("annual_inc", F.col("_inc_lo"), F.col("_inc_hi")).alias("annual_inc"),
+        clip("annual_inc", lo, hi).alias("annual_inc"),
     )
 
 
-def treat_outliers(df: DataFrame, cols: list[str], method: str = "iqr", suffix: str = "",
-                   relative_error: float | None = None) -> DataFrame:
+def treat_outliers(df: DataFrame, cols: list[str], method: str = "iqr", suffix: str = "") -> DataFrame:
     """Clip, replace-with-median and keep-flag columns from IQR or mean +- 3 sample SD fences.
 
     Adds ``<c>_clip<suffix>``, ``<c>_replace<suffix>`` and ``keep_remove<suffix>``
     (every column present and inside its fences).
     """
-    aggs = []
-    for c in cols:
-        x = F.col(c)
-        if method == "iqr":
-            lo, hi = iqr_fences(x, 1.5, relative_error)
-        elif method == "sd":
-            lo, hi = F.avg(x) - 3 * F.stddev_samp(x), F.avg(x) + 3 * F.stddev_samp(x)
-        else:
-            raise ValueError(method)
-        aggs += [lo.alias(f"_lo_{c}"), hi.alias(f"_hi_{c}"), quantile(x, 0.5, relative_error).alias(f"_med_{c}")]
-    out = attach_row(df, df.agg(*aggs))
+    if method not in ("iqr", "sd"):
+        raise ValueError(method)
+    shares = {"med": 0.5} if method == "sd" else {"med": 0.5, "q1": 0.25, "q3": 0.75}
+    stats = exact_quantiles_by(df, {f"_{n}_{c}": (F.col(c), q) for c in cols for n, q in shares.items()})
+    if method == "sd":
+        stats = attach_row(stats, df.agg(*[x for c in cols for x in (
+            (F.avg(c) - 3 * F.stddev_samp(c)).alias(f"_lo_{c}"), (F.avg(c) + 3 * F.stddev_samp(c)).alias(f"_hi_{c}"))]))
+    else:
+        fences = {c: iqr_fences(F.col(f"_q1_{c}"), F.col(f"_q3_{c}")) for c in cols}
+        stats = stats.select(*[F.col(f"_med_{c}") for c in cols], *[
+            x.alias(f"_{n}_{c}") for c, pair in fences.items() for n, x in zip(("lo", "hi"), pair)])
+    out = attach_row(df, stats)
     keep = F.lit(True)
     new = {}
     for c in cols:

@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
-from riskloom.functions.aggs import mode_of, quantile
+from riskloom.functions.aggs import mode_of
 from riskloom.functions.distributions import t_two_sided_p
 from riskloom.operators.ordering import running_totals
+from riskloom.operators.selection import exact_quantiles_by
 from riskloom.plans.hotel import bookings
 from riskloom.functions.exprs import hash_uniform
 from riskloom.plans.loan_prep import ID_KEY, loan_rows, standard_target
@@ -57,11 +58,14 @@ def missing_profile(spark: SparkSession, base: str) -> DataFrame:
 
 
 def box_stats(df: DataFrame, group: Column, value: Column, source: str) -> DataFrame:
-    x = value
-    return df.groupBy(group.cast("string").alias("grp")).agg(
-        F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("sd"), F.min(x).alias("min"),
-        quantile(x, 0.25).alias("q1"), quantile(x, 0.5).alias("median"), quantile(x, 0.75).alias("q3"),
-        F.max(x).alias("max")).select(F.lit(source).alias("source"), "*")
+    x = F.col("x")
+    rows = df.select(group.cast("string").alias("grp"), value.alias("x"))
+    stats = rows.groupBy("grp").agg(F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("sd"),
+                                    F.min(x).alias("min"), F.max(x).alias("max"))
+    quarters = exact_quantiles_by(rows, {"q1": (x, 0.25), "median": (x, 0.5), "q3": (x, 0.75)}, ["grp"])
+    quarters = quarters.withColumnRenamed("grp", "_grp")
+    return stats.join(quarters, F.col("grp").eqNullSafe(F.col("_grp")), "left").select(
+        F.lit(source).alias("source"), "grp", "count", "mean", "sd", "min", "q1", "median", "q3", "max")
 
 
 def numeric_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -329,13 +333,10 @@ def leakage_audit(spark: SparkSession, base: str, ratio_limit: float = 1.5) -> D
 
 
 def outlier_stats(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Quartiles, mean, population SD and median per column, in one aggregate."""
-    aggs = []
-    for c in cols:
-        x = F.col(c)
-        aggs += [quantile(x, 0.25).alias(f"q1_{c}"), quantile(x, 0.75).alias(f"q3_{c}"), F.avg(x).alias(f"m_{c}"),
-                 F.stddev_pop(x).alias(f"s_{c}"), quantile(x, 0.5).alias(f"med_{c}")]
-    return df.agg(*aggs)
+    """One row with the quartiles, mean, population SD and median of each column."""
+    quarters = {f"{name}_{c}": (F.col(c), q) for c in cols for name, q in (("q1", 0.25), ("med", 0.5), ("q3", 0.75))}
+    moments = [x for c in cols for x in (F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}"))]
+    return attach_row(df.agg(*moments), exact_quantiles_by(df, quarters))
 
 
 def outlier_flag_columns(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -343,7 +344,7 @@ def outlier_flag_columns(df: DataFrame, cols: list[str]) -> DataFrame:
     st = outlier_stats(df, cols)
     j = attach_row(df, st)
     dev = j.select("*", *[F.abs(F.col(c) - F.col(f"med_{c}")).alias(f"_dev_{c}") for c in cols])
-    mad = dev.agg(*[quantile(F.col(f"_dev_{c}"), 0.5).alias(f"mad_{c}") for c in cols])
+    mad = exact_quantiles_by(dev, {f"mad_{c}": (F.col(f"_dev_{c}"), 0.5) for c in cols})
     out = attach_row(dev, mad)
     flags = {}
     for c in cols:
