@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.aggs import mode_of
@@ -28,6 +28,7 @@ from riskloom.plans.loan_prep import (
     grade_number,
     loan_rows,
     standard_target,
+    target_policies,
     terminal_target,
     typed_loans,
     valid_id,
@@ -139,6 +140,24 @@ SEASONS = {12: "Winter", 1: "Winter", 2: "Winter", 3: "Spring", 4: "Spring", 5:
            6: "Summer", 7: "Summer", 8: "Summer", 9: "Autumn", 10: "Autumn", 11: "Autumn"}
 
 
+def loan_target_policies(spark: SparkSession, base: str, labels_to: str | None = None) -> DataFrame:
+    """Loans per label under each definition of default, with the default rate that the definition implies.
+
+    The label of every loan under every definition is written to
+    ``labels_to``, by default a new folder under the shared checkpoint folder.
+    """
+    policies = target_policies()
+    out = labels_to or output_dir(spark, "loan_target_policies", base)
+    loans = loan_rows(_book(spark, base), ["loan_status"], content=True)
+    write_parquet(loans.select("loan_id", *[x.cast("int").alias(c) for c, x in policies.items()]), out)
+    labels = spark.read.parquet(out).unpivot(["loan_id"], list(policies), "policy", "label")
+    counts = labels.groupBy("policy", "label").agg(F.count(F.lit(1)).alias("loans"))
+    whole = Window.partitionBy("policy")
+    bad, known = (F.sum(F.when(F.col("label").isin(x), F.col("loans")).otherwise(0)).over(whole) for x in ([1], [0, 1]))
+    return counts.select("policy", "label", "loans", (F.col("loans") / F.sum("loans").over(whole)).alias("share"),
+                         F.when(known > 0, bad / known).alias("default_rate"))
+
+
 def loan_calendar_history(spark: SparkSession, base: str) -> DataFrame:
     """Issue year, month, quarter, season and recession flag; credit-history length and its bin."""
     rows = loan_rows(_book(spark, base), ["issue_d", "earliest_cr_line"], content=True)

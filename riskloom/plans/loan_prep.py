@@ -78,6 +78,15 @@ def terminal_target(status: Column | str = "loan_status") -> Column:
     return F.when(s == "Charged Off", F.lit(1)).when(s == "Fully Paid", F.lit(0)).cast("int")
 
 
+def target_policies() -> dict[str, Column]:
+    """Default labels under the five definitions in use; each gives 1 for default and 0 for good, null or -1 for neither."""
+    s, standard = F.trim("loan_status"), standard_target()
+    outside = s.startswith("Does not meet the credit policy")
+    extended = F.when(outside & s.endswith("Charged Off"), 1).when(outside & s.endswith("Fully Paid"), 0).otherwise(standard)
+    return {"standard": standard, "ternary": F.when((s == "Issued") | outside, -1).otherwise(standard), "extended": extended,
+            "all": F.when(s == "Issued", 1).otherwise(extended), "terminal": terminal_target()}
+
+
 def stand_in_probability(g: Column, key: Column | str = ID_KEY, tag: str = "pd",
                          slope: float = 0.025, spread: float = 0.08) -> Column:
     """A repeatable default score for loans without a trained model: slope * grade + spread * u."""

@@ -403,7 +403,7 @@ def feature_vote(spark: SparkSession, base: str, top_n: int = 5, cols: list[str]
     mi = mutual_information(spark, base, cols=cols).select("feature", "mi")
     d = _labelled(spark, base, cols).filter(hash_uniform(ID_KEY, "split") < 0.8)
     rf = RandomForestClassifier(featuresCol="features", labelCol="target", numTrees=50, maxDepth=8, seed=42)
-    model = Pipeline(stages=[*prep_stages(cols, scaler="none"), rf]).fit(d).stages[-1]
+    model = Pipeline(stages=[*prep_stages(d, cols, scaler="none"), rf]).fit(d).stages[-1]
     imp = spark.createDataFrame(list(zip(cols, model.featureImportances.toArray().tolist())),
                                 "feature string, importance double")
     scores = corr.join(mi, "feature", "full").join(imp, "feature", "full")

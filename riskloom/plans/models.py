@@ -19,7 +19,7 @@ from pyspark.ml.classification import (
     MultilayerPerceptronClassifier,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import Imputer, MinMaxScaler, SQLTransformer, StandardScaler, VectorAssembler
+from pyspark.ml.feature import MinMaxScaler, SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ from riskloom.functions.aggs import attach_row
 from riskloom.functions.exprs import first_digit_run, hash_uniform, percent_number
 from riskloom.operators import evaluation
 from riskloom.operators.boosting import Booster
+from riskloom.operators.selection import exact_quantiles_by
 from riskloom.plans.loan_prep import ID_KEY, grade_number, loan_rows, standard_target
 from riskloom.session import checkpoint_dir, output_dir
 from riskloom.sources.tables import nan_as_null, read_table
@@ -69,10 +70,16 @@ def with_balanced_weights(df: DataFrame, label: str = "target", out: str = "w")
     return df.withColumn(out, F.when(F.col(label) == 1, F.lit(w1)).otherwise(F.lit(w0)).cast("double"))
 
 
-def prep_stages(features: list[str] = FEATURES, scaler: str = "standard") -> list:
-    """Median imputation (exact), vector assembly and scaling, all fitted on the training rows."""
+def prep_stages(train: DataFrame, features: list[str] = FEATURES, scaler: str = "standard") -> list:
+    """Filling with the medians of ``train``, vector assembly and scaling; to be fitted on the same rows.
+
+    The medians stand in the stage itself, so it is saved with the pipeline.
+    A column without any value is filled with 0.
+    """
     filled = [f"{c}_f" for c in features]
-    stages = [Imputer(inputCols=features, outputCols=filled, strategy="median", relativeError=0.0),
+    medians = exact_quantiles_by(train, {c: (nan_as_null(F.col(c).cast("double")), 0.5) for c in features}).first()
+    fills = ", ".join(f"coalesce(nanvl(CAST(`{c}` AS DOUBLE), NULL), {float(medians[c] or 0.0)!r}D) AS `{f}`" for c, f in zip(features, filled))
+    stages = [SQLTransformer(statement=f"SELECT *, {fills} FROM __THIS__"),
               VectorAssembler(inputCols=filled, outputCol="raw_features")]
     if scaler == "standard":
         stages.append(StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True))
@@ -106,7 +113,7 @@ def positive_probability(df: DataFrame, col: str = "probability", out: str = "p"
 
 
 def fit_score(train: DataFrame, test: DataFrame, estimator, scaler: str = "standard") -> tuple[PipelineModel, DataFrame]:
-    model = Pipeline(stages=[*prep_stages(scaler=scaler), estimator]).fit(train)
+    model = Pipeline(stages=[*prep_stages(train, scaler=scaler), estimator]).fit(train)
     return model, positive_probability(model.transform(test))
 
 
@@ -186,7 +193,7 @@ def score_delta(spark: SparkSession, base: str, save_to: str | None = None) -> D
     known = loans.filter(F.col("target").isNotNull() & ~F.col("is_test"))
     scored = loans.withColumn("w", F.lit(1.0))
     for version, train in (("old", known.filter(F.col("issue_year") < 2017)), ("new", known)):
-        Pipeline(stages=[*prep_stages(), logistic()]).fit(with_balanced_weights(train)).write().save(f"{path}/{version}")
+        Pipeline(stages=[*prep_stages(train), logistic()]).fit(with_balanced_weights(train)).write().save(f"{path}/{version}")
         told = PipelineModel.load(f"{path}/{version}").transform(scored)
         scored = positive_probability(told, out=f"p_{version}").select(*scored.columns, f"p_{version}")
     return scored.select("loan_id", "target", F.col("is_test").alias("held_out"), "p_old", "p_new", (F.col("p_new") - F.col("p_old")).alias("delta"))
@@ -281,7 +288,7 @@ def hyperparameter_search(spark: SparkSession, base: str, n_random: int = 50, k:
     scores = {c: [] for c in cands}
     for f in range(1, k + 1):
         part = with_balanced_weights(d.filter(F.col("fold") != f))
-        prep = Pipeline(stages=prep_stages()).fit(part)
+        prep = Pipeline(stages=prep_stages(part)).fit(part)
         fit_rows = prep.transform(part).select("features", "target", "w").cache()
         held = prep.transform(d.filter(F.col("fold") == f)).select("features", "target").cache()
 
@@ -423,7 +430,7 @@ def feature_importance(spark: SparkSession, base: str) -> DataFrame:
     train, test = _split(spark, base)
     rows = []
     for name, make in BASE_MODELS.items():
-        model = Pipeline(stages=[*prep_stages(), make()]).fit(train).stages[-1]
+        model = Pipeline(stages=[*prep_stages(train), make()]).fit(train).stages[-1]
         vals = [abs(v) for v in model.coefficients.toArray()] if name == "logistic" else \
             model.featureImportances.toArray().tolist()
         rows += [(name, f, float(v)) for f, v in zip(FEATURES, vals)]
@@ -440,7 +447,7 @@ def feature_attribution(spark: SparkSession, base: str) -> DataFrame:
     log-odds minus the baseline log-odds.
     """
     train, test = _split(spark, base)
-    model = Pipeline(stages=[*prep_stages(), logistic()]).fit(train)
+    model = Pipeline(stages=[*prep_stages(train), logistic()]).fit(train)
     lr = model.stages[-1]
     coefs = lr.coefficients.toArray().tolist()
     scored = model.transform(test).withColumn("z", vector_to_array("features"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.exprs import first_digit_run, hash_uniform, parse_month_year, percent_number
 from riskloom.operators import evaluation, portfolio, rates
 from riskloom.operators.ordering import rank_within
+from riskloom.operators.selection import exact_quantiles_by
 from riskloom.plans.lending import monthly_risk_free, priced_loans
 from riskloom.plans.loan_prep import (
     ID_KEY,
@@ -298,6 +299,35 @@ def select_portfolio(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
     return parts[0].unionByName(parts[1]).select("method", "rank", "loan_id", "score")
 
 
+def defensive_portfolios(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
+    """The ``n`` loans picked by each of three risk-averse methods, by rank.
+
+    ``min_variance`` takes the lowest default scores among loans that pay,
+    ``balanced`` an even blend of scaled return and safety, and
+    ``conservative`` draws among loans with a score up to the 30th percentile
+    and a return from the 60th on.  Where the first or last method finds fewer
+    than ``n`` loans, it takes the lowest scores of all.  Ties go to the
+    smaller loan id.
+    """
+    d = _with_ret(scored_loans(_book(spark, base), extra=["int_rate"])).filter(F.col("ret").isNotNull())
+    d = d.select("loan_id", "p", "ret", hash_uniform(ID_KEY, "draw").alias("u"))
+    ends = d.agg(F.min("p").alias("p0"), F.max("p").alias("p1"), F.min("ret").alias("r0"), F.max("ret").alias("r1"))
+    d = attach_row(attach_row(d, ends), exact_quantiles_by(d, {"p30": (F.col("p"), 0.3), "r60": (F.col("ret"), 0.6)}))
+    scaled = lambda x, lo, hi: F.when(F.col(hi) == F.col(lo), F.lit(0.0)).otherwise((F.col(x) - F.col(lo)) / (F.col(hi) - F.col(lo)))
+    pays, careful = F.col("ret") > 0, (F.col("p") <= F.col("p30")) & (F.col("ret") >= F.col("r60"))
+    found = d.agg(F.count(F.lit(1)).alias("all"), F.count_if(pays).alias("min_variance"), F.count_if(careful).alias("conservative")).first()
+    methods = {"min_variance": (pays, F.col("p")), "balanced": (F.lit(True), -(0.5 * scaled("ret", "r0", "r1") + 0.5 * (1 - scaled("p", "p0", "p1")))),
+               "conservative": (careful, F.col("u"))}
+    parts = []
+    for method, (among, order) in methods.items():
+        if method in found and found[method] < min(n, found["all"]):
+            among, order = F.lit(True), F.col("p")
+        top = d.filter(among).withColumn("_o", order).orderBy("_o", "loan_id").limit(n)
+        rank = F.row_number().over(Window.orderBy("_o", "loan_id")).cast("int")
+        parts.append(top.select(F.lit(method).alias("method"), rank.alias("rank"), "loan_id", "p", "ret"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def realized_policy_loans(spark: SparkSession, base: str, threshold: float = 0.2) -> DataFrame:
     """Priced, labelled loans with the return earned under the cutoff (approved = p <= t)."""
     d = priced_loans(spark, base)
