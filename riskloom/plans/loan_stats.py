@@ -18,6 +18,7 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 from riskloom.functions.aggs import mode_of
 from riskloom.functions.distributions import t_two_sided_p
+from riskloom.operators.crossproducts import pairwise_correlation
 from riskloom.operators.ordering import running_totals
 from riskloom.operators.selection import exact_quantiles_by
 from riskloom.plans.hotel import bookings
@@ -120,32 +121,6 @@ def dataset_quality(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- correlation
 
 
-def pairwise_correlation(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Pearson r and pair count for every ordered pair, each pair over rows where both are present.
-
-    One aggregate computes every pair (Spark's ``corr`` skips rows with a null
-    in either column); zero variance or fewer than two rows give null.
-    """
-    pairs = list(itertools.combinations_with_replacement(cols, 2))
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        aggs += [F.count_if(both).alias(f"n{i}"), F.corr(a, b).alias(f"r{i}"),
-                 F.stddev_samp(F.when(both, F.col(a))).alias(f"sa{i}"),
-                 F.stddev_samp(F.when(both, F.col(b))).alias(f"sb{i}")]
-    row = df.agg(*aggs)
-    structs = []
-    for i, (a, b) in enumerate(pairs):
-        r = F.col(f"r{i}")
-        valid = (F.col(f"n{i}") >= 2) & (F.col(f"sa{i}") > 0) & (F.col(f"sb{i}") > 0) & ~F.isnan(r)
-        rr = F.when(valid, F.lit(1.0) if a == b else r)
-        structs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"n{i}").alias("n"), rr.alias("r")))
-        if a != b:
-            structs.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), F.col(f"n{i}").alias("n"),
-                                    rr.alias("r")))
-    return row.select(F.explode(F.array(*structs)).alias("s")).select("s.*")
-
-
 def correlation_matrix(spark: SparkSession, base: str) -> DataFrame:
     """Pearson correlation of every pair of numeric loan columns with pairwise deletion."""
     cols = ["loan_amnt", "funded_amnt", "installment", "annual_inc", "dti", "revol_bal", "open_acc", "total_acc",
