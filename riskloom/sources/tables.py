@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, FloatType, StringType, StructField, StructType
 
 from riskloom.session import configure
 
@@ -63,12 +63,73 @@ def read_csv(
     return df
 
 
-def read_json_records(spark: SparkSession, path: str, field: str | None = None) -> DataFrame:
-    """A JSON document whose top-level ``field`` holds an array of records."""
-    df = spark.read.option("multiLine", True).json(path)
-    if field is None:
-        return df
-    return df.select(F.inline(F.col(field)))
+def read_json_records(spark: SparkSession, path: str, field: str | None = None,
+                      schema: StructType | None = None) -> DataFrame:
+    """JSON documents whose top-level ``field`` holds an array of records.
+
+    With the ``schema`` of a record, files hold one document a line, as
+    ``write_json_records`` writes them, and can be split between tasks;
+    without it, each file is one document and types are inferred.
+    """
+    if schema is not None and field is not None:
+        documents = spark.read.schema(StructType().add(field, ArrayType(schema))).json(path)
+    else:
+        documents = spark.read.option("multiLine", True).json(path)
+    return documents if field is None else documents.select(F.inline(F.col(field)))
+
+
+def write_json_records(df: DataFrame, path: str, field: str, key: Column, per_document: int = 1000) -> None:
+    """Rows as JSON documents, one a line, each with about ``per_document`` records in a list named ``field``.
+
+    ``key`` deals the rows to documents, so it should differ between rows.
+    """
+    documents = max(1, -(-df.count() // per_document))
+    dealt = df.select(F.struct(*df.columns).alias("record"), F.pmod(F.xxhash64(key), F.lit(documents)).alias("document"))
+    lists = dealt.groupBy("document").agg(F.collect_list("record").alias(field)).select(field)
+    lists.write.option("ignoreNullFields", False).json(path)
+
+
+CSV_FORMAT = {"header": True, "quote": '"', "escape": '"', "nullValue": "\\N", "lineSep": "\n", "encoding": "UTF-8",
+              "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def export_csv(df: DataFrame, path: str) -> None:
+    """CSV with a header that ``import_csv`` loads without changing a value.
+
+    Null is written as \\N.  In text, a backslash is written twice and line
+    ends as \\n and \\r, so each row stays on one line and large files can be
+    split between tasks.  An empty text is written as two quotes.
+    """
+    escaped = {}
+    for f in df.schema.fields:
+        if isinstance(f.dataType, StringType):
+            text = F.replace(F.col(f"`{f.name}`"), F.lit("\\"), F.lit("\\\\"))
+            text = F.replace(F.replace(text, F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
+            escaped[f.name] = text
+    df.withColumns(escaped).write.options(**CSV_FORMAT, emptyValue='""').csv(path)
+
+
+def import_csv(spark: SparkSession, path: str, schema: StructType, rejected: str | None = None) -> DataFrame:
+    """Loads what ``export_csv`` wrote, with the types of ``schema``.
+
+    With ``rejected``, a column of that name holds the whole line wherever a
+    line does not fit the schema, and null elsewhere.  Without it, such a line
+    raises an error.
+    """
+    reader = spark.read.options(**CSV_FORMAT, emptyValue="", enforceSchema=False)
+    fields = StructType([StructField(f.name, f.dataType) for f in schema.fields])
+    if rejected is None:
+        df = reader.option("mode", "FAILFAST").schema(fields).csv(path)
+    else:
+        df = reader.option("columnNameOfCorruptRecord", rejected).schema(fields.add(rejected, "string")).csv(path)
+    plain = {}
+    for f in schema.fields:
+        if isinstance(f.dataType, StringType):
+            # Between doubled backslashes, a single one can only start a line end.
+            parts = F.transform(F.split(F.col(f"`{f.name}`"), r"\\\\", -1), lambda x: F.replace(
+                F.replace(x, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")))
+            plain[f.name] = F.array_join(parts, "\\")
+    return df.withColumns(plain)
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "overwrite") -> None:
