@@ -224,7 +224,7 @@ class Automaton:
         self.start = self.rows[finer[0]]
         self.dead = self.rows[finer[dead]] if dead is not None else None
 
-    def longest(self, classes: bytes) -> int:
+    def longest(self, classes: memoryview) -> int:
         """Length of the longest match from the first byte on; -1 if there is none."""
         row, found = self.start, -1
         if row[-1]:
@@ -264,26 +264,34 @@ class Scanner:
             row = row[c]
             if row[-1]:
                 hits.append((i, row[-1]))
-        done, found = [0] * len(self.rules), []
+        done, found, views = [0] * len(self.rules), [], {}
         for end, matched in hits:
             for k in matched:
                 if end <= done[k]:
                     continue
                 back, ahead, head = single[k]
-                size = back.longest(data[done[k] : end][::-1].translate(back.classes))
+                if k not in views:  # the whole text once for each automaton; matches then read it in place
+                    views[k] = [memoryview(x) for x in (data.translate(back.classes)[::-1], data.translate(ahead.classes),
+                                                        data.translate(head.classes))]
+                backwards, whole, heads = views[k]
+                size = back.longest(backwards[len(data) - end : len(data) - done[k]])
                 if size <= 0:
                     continue
                 start = end - size
-                rest = data[start:]
-                done[k] = start + ahead.longest(rest.translate(ahead.classes))
-                if done[k] - start - head.longest(rest.translate(head.classes)) >= self.rules[k].least:
+                done[k] = start + ahead.longest(whole[start:])
+                if done[k] - start - head.longest(heads[start:]) >= self.rules[k].least:
                     found.append((start, k, done[k]))
         return [(start, self.rules[k].kind, end) for start, k, end in sorted(found)]
 
     def text_spans(self, text: bytes) -> list[dict]:
         """Spans of UTF-8 text in code points, end exclusive."""
-        points = (lambda at: at) if text.isascii() else (lambda at: len(text[:at].translate(None, _CONTINUATION)))
-        return [{"kind": kind, "start": points(start), "end": points(end)} for start, kind, end in self.spans(text)]
+        found = self.spans(text)
+        points, last, count = {}, 0, 0
+        for at in sorted({x for start, _, end in found for x in (start, end)}):
+            count += len(text[last:at].translate(None, _CONTINUATION))
+            points[at] = count
+            last = at
+        return [{"kind": kind, "start": points[start], "end": points[end]} for start, kind, end in found]
 
 
 def with_secrets(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
