@@ -2,11 +2,14 @@
 
 The feed is read as a file stream.  Redelivered copies share a payment id and
 are dropped by a streaming de-duplication (its state lives in the checkpoint,
-so a restart never counts a record twice).  Each micro-batch is merged into a
-keyed table with ``foreachBatch``: the merge reads the previous version, keeps
-the latest record per key and writes version ``v=<batch id>``.  A batch that
-is replayed after a failure rewrites the same version, so the merge is
-idempotent, and readers always take the highest complete version.
+so a restart never counts a record twice).  Each micro-batch is reduced to the
+latest record per key and written as ``changes/v=<batch id>`` with
+``foreachBatch``; a batch that is replayed after a failure rewrites the same
+folder.  Once the feed is drained, all changes since the last version of the
+keyed table are merged into it at once, as version ``v=<last batch id>``.  The
+table is so rewritten once for each run, not for each batch, and a run that
+stopped before the merge leaves its changes to the next one.  Readers always
+take the highest complete version.
 
 Checkpoints and tables live under the cluster's shared ``spark.checkpoint.dir``;
 folders are listed through the Hadoop FileSystem API, so the same code works
@@ -26,6 +29,8 @@ from pyspark.sql.types import StructType
 from riskloom.session import checkpoint_dir, configure
 
 RECORD_FIELDS = ["payment_id", "due_month", "received_at", "amount", "status"]
+#: Size of the new files that one micro-batch takes in; a larger file is a batch of its own.
+BATCH_BYTES = 256 << 20
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -40,9 +45,9 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
-def feed_stream(spark: SparkSession, path: str, schema: StructType, files_per_trigger: int = 1) -> DataFrame:
+def feed_stream(spark: SparkSession, path: str, schema: StructType, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The payment feed at ``path`` (a Parquet file or folder) as a streaming DataFrame."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     if is_folder(spark, path):
         return reader.parquet(path)
     folder, name = path.rstrip("/").rsplit("/", 1)
@@ -73,44 +78,44 @@ def latest_version(spark: SparkSession, table: str) -> DataFrame | None:
     return spark.read.parquet(f"{table}/v={vs[-1]}") if vs else None
 
 
-def keyed_merge(key: list[str], order: list[str], count_col: str):
-    """foreachBatch function keeping, per key, the record with the largest ``order`` and a running count."""
+def latest_records(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
+    """Per key the record with the largest ``order``, and the sum of ``n_records``."""
+    rec = F.struct(*[F.col(c) for c in RECORD_FIELDS if c not in key])
+    return df.groupBy(*key).agg(F.max_by(rec, F.struct(*[F.col(c) for c in order])).alias("r"),
+                                F.sum("n_records").alias("n_records")).select(*key, "r.*", "n_records")
 
-    def latest(df: DataFrame) -> DataFrame:
-        rec = F.struct(*[F.col(c) for c in RECORD_FIELDS if c not in key])
-        return df.groupBy(*key).agg(F.max_by(rec, F.struct(*[F.col(c) for c in order])).alias("r"),
-                                    F.sum(count_col).alias(count_col)).select(*key, "r.*", count_col)
 
-    def merge(table: str):
-        def run(batch: DataFrame, batch_id: int) -> None:
-            spark = batch.sparkSession
-            fresh = latest(batch.withColumn(count_col, F.lit(1).cast("bigint")))
-            prior_versions = [v for v in versions(spark, table) if v < batch_id]
-            if prior_versions:
-                prev = spark.read.parquet(f"{table}/v={prior_versions[-1]}")
-                fresh = latest(prev.unionByName(fresh))
-            fresh.write.mode("overwrite").parquet(f"{table}/v={batch_id}")
-
-        return run
-
-    return merge
+def merge_changes(spark: SparkSession, changes: str, table: str, key: list[str], order: list[str]) -> None:
+    """Merges the changes of all batches after the table's last version into a new version."""
+    done = versions(spark, table)[-1:]
+    new = [v for v in versions(spark, changes) if v > max(done, default=-1)]
+    if new:
+        parts = spark.read.parquet(*[f"{changes}/v={v}" for v in new])
+        for v in done:
+            parts = parts.unionByName(spark.read.parquet(f"{table}/v={v}"))
+        latest_records(parts, key, order).write.mode("overwrite").parquet(f"{table}/v={new[-1]}")
 
 
 def run_keyed_upsert(spark: SparkSession, source: str, job: str, key: list[str], order: list[str],
-                     prepare=None) -> str:
+                     prepare=None, batch_bytes: int = BATCH_BYTES) -> str:
     """Stream the feed into a table keyed by ``key``; returns the table folder once the feed is drained."""
     configure(spark)
     work = _work_dir(spark, job, source)
-    table = f"{work}/table"
+    table, changes = f"{work}/table", f"{work}/changes"
     schema = spark.read.parquet(source).schema
-    stream = feed_stream(spark, source, schema)
+    stream = feed_stream(spark, source, schema, batch_bytes)
     if prepare is not None:
         stream = prepare(stream)
     stream = stream.dropDuplicates(["payment_id"])
-    query = (stream.writeStream.foreachBatch(keyed_merge(key, order, "n_records")(table))
-             .option("checkpointLocation", f"{work}/checkpoint")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = latest_records(batch.withColumn("n_records", F.lit(1).cast("bigint")), key, order)
+        fresh.write.mode("overwrite").parquet(f"{changes}/v={batch_id}")
+
+    query = (stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{work}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
+    merge_changes(spark, changes, table, key, order)
     return table
 
 

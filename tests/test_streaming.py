@@ -104,3 +104,21 @@ def test_rerun_from_checkpoint_is_unchanged(spark, feed):
     t1 = sorted(tuple(r) for r in payments.payment_monthly_totals(spark, base).collect())
     t2 = sorted(tuple(r) for r in payments.payment_monthly_totals(spark, base).collect())
     assert t1 == t2
+
+
+def test_changes_left_by_a_stopped_run_are_merged_by_the_next(spark, feed, tmp_path):
+    """A later delivery is merged into the table of the first run, with the changes that an earlier run left behind."""
+    _, records = feed
+    key, order = ["loan_id"], ["received_at", "payment_id"]
+    changes, table = f"{tmp_path}/changes", f"{tmp_path}/table"
+    rows = spark.createDataFrame(records).selectExpr("*", "1L AS n_records").filter("received_at IS NOT NULL")
+    for v, part in enumerate(["payment_id < 4", "payment_id BETWEEN 4 AND 6", "payment_id > 6"]):
+        payments.latest_records(rows.filter(part), key, order).write.parquet(f"{changes}/v={v}")
+        if v != 1:
+            payments.merge_changes(spark, changes, table, key, order)
+            payments.merge_changes(spark, changes, table, key, order)
+    assert payments.versions(spark, table) == [0, 2]
+    got = payments.latest_version(spark, table).toPandas().set_index("loan_id").sort_index()
+    want = _latest(records, key).set_index("loan_id").sort_index()
+    assert list(got.payment_id) == list(want.payment_id)
+    assert list(got.n_records) == list(records.groupby("loan_id").payment_id.nunique().sort_index())
