@@ -106,6 +106,20 @@ def test_rerun_from_checkpoint_is_unchanged(spark, feed):
     assert t1 == t2
 
 
+def test_table_is_rewritten_once_for_many_batches(spark, feed):
+    """Batches of one file each and one batch of all files give the same table, and each run adds one version to it."""
+    base, records = feed
+    source, order = f"{base}/loan_payments.parquet", ["received_at", "payment_id"]
+    found = []
+    for job, size in (("small_batches", 1), ("one_batch", 1 << 20)):
+        table = payments.run_keyed_upsert(spark, source, job, ["loan_id", "due_month"], order, batch_bytes=size)
+        assert len(payments.versions(spark, table)) == 1
+        found.append(sorted(payments.latest_version(spark, table).toPandas().astype(str).values.tolist()))
+        assert len(payments.versions(spark, table.replace("/table", "/changes"))) == (len(FILES) if size == 1 else 1)
+    assert found[0] == found[1]
+    assert len(found[0]) == len(_latest(records, ["loan_id", "due_month"]))
+
+
 def test_changes_left_by_a_stopped_run_are_merged_by_the_next(spark, feed, tmp_path):
     """A later delivery is merged into the table of the first run, with the changes that an earlier run left behind."""
     _, records = feed
