@@ -1,9 +1,10 @@
 """Structured Streaming jobs over the loan servicing feed.
 
-The feed is read as a file stream.  Redelivered copies share a payment id and
-are dropped by a streaming de-duplication (its state lives in the checkpoint,
-so a restart never counts a record twice).  Each micro-batch is reduced to the
-latest record per key and written as ``changes/v=<batch id>`` with
+The feed is read as a file stream.  Redelivered copies share a payment id.  A
+copy never changes which record is the latest, and each key keeps the ids of
+its records, so neither copies nor restarts count a record twice and the stream
+itself needs no state.  Each micro-batch is reduced to the latest record per key
+and written as ``changes/v=<batch id>`` with
 ``foreachBatch``; a batch that is replayed after a failure rewrites the same
 folder.  Once the feed is drained, all changes since the last version of the
 keyed table are merged into it at once, as version ``v=<last batch id>``.  The
@@ -13,9 +14,7 @@ take the highest complete version.
 
 Checkpoints and tables live under the cluster's shared ``spark.checkpoint.dir``;
 folders are listed through the Hadoop FileSystem API, so the same code works
-on a local disk, HDFS or an object store.  The de-duplication state grows with
-the feed, so the RocksDB state store is the library default (see
-``riskloom.session``).
+on a local disk, HDFS or an object store.
 """
 
 from __future__ import annotations
@@ -56,7 +55,8 @@ def feed_stream(spark: SparkSession, path: str, schema: StructType, batch_bytes:
 
 def _work_dir(spark: SparkSession, job: str, source: str) -> str:
     tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
-    return "/".join([checkpoint_dir(spark).rstrip("/"), job, tag])
+    # Tables without the ids of their records, and checkpoints with state, lie one level higher and are not continued.
+    return "/".join([checkpoint_dir(spark).rstrip("/"), job, "by_id", tag])
 
 
 def versions(spark: SparkSession, table: str) -> list[int]:
@@ -79,10 +79,14 @@ def latest_version(spark: SparkSession, table: str) -> DataFrame | None:
 
 
 def latest_records(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
-    """Per key the record with the largest ``order``, and the sum of ``n_records``."""
+    """Per key the record with the largest ``order``, the distinct ids of all its records and their number.
+
+    ``df`` holds single records or earlier results of this function.
+    """
     rec = F.struct(*[F.col(c) for c in RECORD_FIELDS if c not in key])
-    return df.groupBy(*key).agg(F.max_by(rec, F.struct(*[F.col(c) for c in order])).alias("r"),
-                                F.sum("n_records").alias("n_records")).select(*key, "r.*", "n_records")
+    ids = F.array_distinct(F.flatten(F.collect_list("payment_ids"))) if "payment_ids" in df.columns else F.collect_set("payment_id")
+    return df.groupBy(*key).agg(F.max_by(rec, F.struct(*[F.col(c) for c in order])).alias("r"), ids.alias("payment_ids")).select(
+        *key, "r.*", "payment_ids", F.size("payment_ids").cast("bigint").alias("n_records"))
 
 
 def merge_changes(spark: SparkSession, changes: str, table: str, key: list[str], order: list[str]) -> None:
@@ -93,7 +97,9 @@ def merge_changes(spark: SparkSession, changes: str, table: str, key: list[str],
         parts = spark.read.parquet(*[f"{changes}/v={v}" for v in new])
         for v in done:
             parts = parts.unionByName(spark.read.parquet(f"{table}/v={v}"))
-        latest_records(parts, key, order).write.mode("overwrite").parquet(f"{table}/v={new[-1]}")
+        # A single batch has one record per key already.
+        merged = parts if len(new) + len(done) == 1 else latest_records(parts, key, order)
+        merged.write.mode("overwrite").parquet(f"{table}/v={new[-1]}")
 
 
 def run_keyed_upsert(spark: SparkSession, source: str, job: str, key: list[str], order: list[str],
@@ -106,11 +112,11 @@ def run_keyed_upsert(spark: SparkSession, source: str, job: str, key: list[str],
     stream = feed_stream(spark, source, schema, batch_bytes)
     if prepare is not None:
         stream = prepare(stream)
-    stream = stream.dropDuplicates(["payment_id"])
+    # Batches reach ``write`` as they are read, so columns that are not needed are left out here.
+    stream = stream.select(*dict.fromkeys([*key, *order, *RECORD_FIELDS]))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = latest_records(batch.withColumn("n_records", F.lit(1).cast("bigint")), key, order)
-        fresh.write.mode("overwrite").parquet(f"{changes}/v={batch_id}")
+        latest_records(batch, key, order).write.mode("overwrite").parquet(f"{changes}/v={batch_id}")
 
     query = (stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{work}/checkpoint")
              .trigger(availableNow=True).start())
@@ -121,7 +127,7 @@ def run_keyed_upsert(spark: SparkSession, source: str, job: str, key: list[str],
 
 def _read_table(spark: SparkSession, table: str, schema: str) -> DataFrame:
     df = latest_version(spark, table)
-    return df if df is not None else spark.createDataFrame([], schema)
+    return df.drop("payment_ids") if df is not None else spark.createDataFrame([], schema)
 
 
 def payment_status_upsert(spark: SparkSession, base: str) -> DataFrame:
@@ -165,7 +171,7 @@ def payment_monthly_totals(spark: SparkSession, base: str) -> DataFrame:
     arrived more than 60 days after the month ended is written to a side
     table (``late_table_path``) and excluded from the totals.
     """
-    d = counted_records(spark, base).cache()
+    d = counted_records(spark, base)
     d.filter("late").drop("late").write.mode("overwrite").parquet(late_table_path(spark, base))
     used = ~F.col("late")
     return d.groupBy("due_month").agg(

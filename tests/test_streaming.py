@@ -136,3 +136,12 @@ def test_changes_left_by_a_stopped_run_are_merged_by_the_next(spark, feed, tmp_p
     want = _latest(records, key).set_index("loan_id").sort_index()
     assert list(got.payment_id) == list(want.payment_id)
     assert list(got.n_records) == list(records.groupby("loan_id").payment_id.nunique().sort_index())
+
+
+def test_stream_keeps_no_state_that_grows_with_the_feed(spark, feed):
+    """Copies in later batches are counted once although the stream itself remembers no record."""
+    base, records = feed
+    table = payments.run_keyed_upsert(spark, f"{base}/loan_payments.parquet", "no_state", ["loan_id"], ["received_at", "payment_id"], batch_bytes=1)
+    assert not os.path.exists(table.replace("/table", "/checkpoint/state"))
+    got = payments.latest_version(spark, table).toPandas().set_index("loan_id").sort_index()
+    assert list(got.n_records) == list(records.groupby("loan_id").payment_id.nunique().sort_index())
