@@ -19,10 +19,13 @@ BUCKET_BYTES = 16 << 20
 _NULL_ID = -(1 << 63)
 
 
-def dealt(docs: DataFrame, doc_id: str, text: str) -> tuple[DataFrame, int]:
-    """Documents as (cell, doc, text), and the number of buckets that suits their size; rows with one id share a cell."""
+def dealt(docs: DataFrame, doc_id: str, text: str, times: int = 1) -> tuple[DataFrame, int]:
+    """Documents as (cell, doc, text), and the number of buckets that suits their size; rows with one id share a cell.
+
+    Cells are ``times`` as large as usual.
+    """
     size = docs.agg(F.sum(F.octet_length(F.col(text).cast("string"))).alias("n")).first()["n"] or 0
-    cells = F.pmod(F.xxhash64(doc_id), F.lit(size // CELL_BYTES + 1)).cast("int")
+    cells = F.pmod(F.xxhash64(doc_id), F.lit(size // (times * CELL_BYTES) + 1)).cast("int")
     rows = docs.select(cells.alias("cell"), F.coalesce(F.col(doc_id).cast("long"), F.lit(_NULL_ID)).alias("doc"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     return rows, size // BUCKET_BYTES + 1
 

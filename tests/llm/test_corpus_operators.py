@@ -142,6 +142,14 @@ def test_the_longest_context_decides():
     assert right / 40 > wrong + 1
 
 
+def test_cells_ask_in_less_space_than_their_texts_take():
+    rng = np.random.default_rng(3)
+    texts = pa.array([" ".join(f"word{k}" for k in rng.integers(0, 5000, 300)) for _ in range(300)])
+    tree = language_model.code_tree(np.bincount(np.frombuffer("".join(texts.to_pylist()).encode(), np.uint8), minlength=256))
+    table = pa.table({"cell": pa.array([0] * 300, pa.int32()), "text": texts, "teaches": pa.array([True] * 300)})
+    assert language_model._ask_grams(tree, table, 4).nbytes < texts.nbytes / 2
+
+
 def test_token_files_round_trip(spark, docs, rows, tmp_path):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
