@@ -150,6 +150,18 @@ def test_cells_ask_in_less_space_than_their_texts_take():
     assert language_model._ask_grams(tree, table, 4).nbytes < texts.nbytes / 2
 
 
+def test_every_training_document_teaches_the_weights(spark):
+    texts = [f"text {i} of a few words " * (i + 1) for i in range(12)]
+    rows, buckets = cells.dealt(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "doc_id", "text")
+    rows = rows.withColumn("teaches", F.col("doc") != 7)
+    tree = language_model._fitted_tree(rows)
+    asked = rows.groupBy("cell").applyInArrow(lambda table: language_model._ask_grams(tree, table, buckets), language_model._ASKED)
+    sums = np.frombuffer(b"".join(r["sums"] for r in language_model._learned(asked, tree, buckets).orderBy("slice").collect()), np.float64)
+    used = sums[language_model.Mixer.untaught(tree).weights.size :][: 256 * language_model.GATES]
+    taught = b"".join(t.encode() + b"\xff" for i, t in enumerate(texts) if i != 7)
+    assert used.sum() == tree.length[tree.leaf[np.frombuffer(taught, np.uint8)].astype(int)].sum()
+
+
 def test_token_files_round_trip(spark, docs, rows, tmp_path):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
